@@ -1,0 +1,38 @@
+"""As-of lookup of the latest event at or before each row's day."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def asof_latest(days: DataFrame, events: DataFrame, key: str, day: str, ts: str,
+                prefix: str) -> DataFrame:
+    """Attach to each row of ``days`` the latest event ``ts`` dated on or before
+    its ``day`` for the same ``key``, and the number of such events.
+
+    Adds ``<prefix>_last`` and ``<prefix>_count``. Events with a NULL key or
+    time never match. Instead of an inequality join (every day paired with every
+    earlier event), both sides are unioned and a running max and count are
+    taken over one window partitioned by the key: linear in days plus events.
+    """
+    last, count = f"{prefix}_last", f"{prefix}_count"
+    marker = "__is_day_row"
+    per_day = (
+        events.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+        .groupBy(F.col(key), F.to_date(F.col(ts)).alias(day))
+        .agg(F.max(ts).alias(last), F.count(F.lit(1)).alias(count))
+    )
+    rows = days.withColumn(marker, F.lit(True)).unionByName(
+        per_day.withColumn(marker, F.lit(False)), allowMissingColumns=True
+    )
+    running = (
+        Window.partitionBy(key).orderBy(F.col(day).asc_nulls_first())
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        rows.withColumn(last, F.max(last).over(running))
+        .withColumn(count, F.coalesce(F.sum(count).over(running), F.lit(0)))
+        .where(F.col(marker))
+        .drop(marker)
+    )

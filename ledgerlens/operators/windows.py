@@ -1,0 +1,29 @@
+"""Running and rolling totals over an ordered series."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, Window
+from pyspark.sql import functions as F
+
+
+def _ordered(keys: Sequence[str], order: Sequence[Column | str]):
+    cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    return Window.partitionBy(*keys).orderBy(*cols)
+
+
+def running_sum(col: Column | str, keys: Sequence[str], order: Sequence[Column | str]) -> Column:
+    """Sum of all rows up to the current one; NULL until the first non-NULL value."""
+    window = _ordered(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(col).over(window)
+
+
+def rolling_sum(col: Column | str, keys: Sequence[str], order: Sequence[Column | str],
+                preceding: int = 7) -> Column:
+    """Sum of the current row and the ``preceding`` rows before it.
+
+    NULL when all of them are NULL. Rows equal days only on a dense daily series.
+    """
+    window = _ordered(keys, order).rowsBetween(-preceding, Window.currentRow)
+    return F.sum(col).over(window)

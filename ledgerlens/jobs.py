@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.options import REPORTING_AS_OF, RunOptions
-from ledgerlens.plans import marts, staging
+from ledgerlens.plans import marts, pipeline, quality, staging
 from ledgerlens.plans.models import ModelSet
 from ledgerlens.sources import publish_view, read_sources, read_table
 
@@ -106,3 +106,35 @@ def accounts_daily_from_models(spark: SparkSession, location: str) -> DataFrame:
 
 def raw_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return read_table(spark, location, name)
+
+
+# ------------------------------------------------------- build and checks
+
+
+def _published_models(models: ModelSet) -> dict[str, DataFrame]:
+    staged = models.staged
+    return {
+        "stg_account_created": staged.created,
+        "stg_account_closed": staged.closed,
+        "stg_account_reopened": staged.reopened,
+        "stg_account_transactions": staged.transactions,
+        "dim_accounts": models.dim_accounts,
+        "dim_users": models.dim_users,
+        "fct_accounts_snapshot_day": models.snapshot,
+        "accounts_daily": models.accounts_daily,
+    }
+
+
+def run_data_checks(spark: SparkSession, location: str) -> DataFrame:
+    """The twenty declared checks on freshly built models: failures per check."""
+    return quality.run_checks(_published_models(_models(spark, location)))
+
+
+def check_offending_values(spark: SparkSession, location: str) -> DataFrame:
+    """Offending values or tuples, with row counts, of every failing check."""
+    return quality.offending_values(_published_models(_models(spark, location)))
+
+
+def build_all_models(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame:
+    """Rebuild and publish all models, run the checks, report model sizes."""
+    return pipeline.build_all_models(spark, location, schema, RunOptions(as_of=REPORTING_AS_OF))

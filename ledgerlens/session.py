@@ -50,7 +50,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, name)
 
 
-def local_session(app_name: str = "ledgerlens", cores: str = "*", partitions: int = 8) -> SparkSession:
+def local_session(app_name: str = "ledgerlens", cores: str = "*", partitions: int = 8,
+                  extra: dict[str, str] | None = None) -> SparkSession:
     """A local session for command-line runs and tests (UI off)."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -59,7 +60,7 @@ def local_session(app_name: str = "ledgerlens", cores: str = "*", partitions: in
         .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.ui.showConsoleProgress", "false")
     )
-    for key, value in SESSION_SETTINGS.items():
+    for key, value in {**SESSION_SETTINGS, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

@@ -13,9 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.options import REPORTING_AS_OF, RunOptions
-from ledgerlens.plans import marts, pipeline, quality, staging
+from ledgerlens.plans import accounts, activity, audits, lifecycle, marts, pipeline, quality, staging, transitions
 from ledgerlens.plans.models import ModelSet
-from ledgerlens.sources import publish_view, read_sources, read_table
+from ledgerlens.sources import publish_view, read_sources, read_table, write_table
 
 
 def _models(spark: SparkSession, location: str, as_of: dt.date = REPORTING_AS_OF, **options) -> ModelSet:
@@ -138,3 +138,217 @@ def check_offending_values(spark: SparkSession, location: str) -> DataFrame:
 def build_all_models(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame:
     """Rebuild and publish all models, run the checks, report model sizes."""
     return pipeline.build_all_models(spark, location, schema, RunOptions(as_of=REPORTING_AS_OF))
+
+
+# ------------------------------------------------------------------ reports
+
+LAST_DAY = REPORTING_AS_OF - dt.timedelta(days=1)
+STATUS_DAY = dt.date(2024, 6, 30)
+STATUS_INSTANT = dt.datetime(2024, 7, 1, 0, 0, 0)
+
+
+def daily_active_users_7d(spark: SparkSession, location: str) -> DataFrame:
+    """Per day: users and accounts active in the eight-day window, open users."""
+    return activity.daily_active_users_7d(_models(spark, location).accounts_daily)
+
+
+def approx_daily_active_users(spark: SparkSession, location: str) -> DataFrame:
+    """Per day: sketch estimate of users with an active account."""
+    return activity.approx_daily_active_users(_models(spark, location).accounts_daily)
+
+
+def daily_account_status_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Per day and account type: accounts, open, active, transactions."""
+    return activity.daily_account_status_counts(_models(spark, location).accounts_daily)
+
+
+def active_users_by_period(spark: SparkSession, location: str) -> DataFrame:
+    """Weekly and monthly transacting users and accounts."""
+    return activity.active_users_by_period(_models(spark, location).accounts_daily)
+
+
+def dau_mau_ratio(spark: SparkSession, location: str) -> DataFrame:
+    """Daily over trailing-30-day transacting users."""
+    return activity.dau_mau_ratio(_models(spark, location).accounts_daily)
+
+
+def user_status_on_day(spark: SparkSession, location: str, day: dt.date = STATUS_DAY) -> DataFrame:
+    """Per user on one past day: accounts, open and active accounts."""
+    return activity.user_status_on_day(_models(spark, location).snapshot, day)
+
+
+def user_daily_status(spark: SparkSession, location: str) -> DataFrame:
+    """Per user and day: accounts, open, active, transactions."""
+    return activity.user_daily_status(_models(spark, location).snapshot)
+
+
+def month_end_account_status(spark: SparkSession, location: str) -> DataFrame:
+    """Snapshot rows on each month's last day."""
+    return activity.month_end_account_status(_models(spark, location).snapshot)
+
+
+def account_status_history(spark: SparkSession, location: str) -> DataFrame:
+    """Runs of consecutive open or closed days per account."""
+    return activity.account_status_history(_models(spark, location).snapshot)
+
+
+def account_activity_streaks(spark: SparkSession, location: str) -> DataFrame:
+    """Longest run of consecutive transacting days per account."""
+    return activity.account_activity_streaks(_models(spark, location).snapshot)
+
+
+def reactivated_accounts(spark: SparkSession, location: str) -> DataFrame:
+    """Accounts transacting again after 30 or more quiet days."""
+    return activity.reactivated_accounts(_models(spark, location).snapshot)
+
+
+def time_to_first_transaction(spark: SparkSession, location: str) -> DataFrame:
+    """Days from an account's first snapshot day to its first transaction."""
+    return activity.time_to_first_transaction(_models(spark, location).snapshot)
+
+
+def closed_yet_active_accounts(spark: SparkSession, location: str) -> DataFrame:
+    """Accounts closed yet active on the last snapshot day."""
+    return activity.closed_yet_active_accounts(_models(spark, location).snapshot, LAST_DAY)
+
+
+def dormant_open_accounts(spark: SparkSession, location: str) -> DataFrame:
+    """Open accounts without a transaction row for over 90 days, or ever."""
+    return activity.dormant_open_accounts(_models(spark, location).snapshot, LAST_DAY)
+
+
+def cohort_retention_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly transacting share of each creation-month cohort."""
+    return activity.cohort_retention_monthly(_models(spark, location).snapshot, LAST_DAY)
+
+
+def weekly_closure_rate(spark: SparkSession, location: str) -> DataFrame:
+    """Share of accounts open on a Monday that are closed at the week's end."""
+    return activity.weekly_closure_rate(_models(spark, location).snapshot, LAST_DAY)
+
+
+def account_state_transition_rates(spark: SparkSession, location: str) -> DataFrame:
+    """Day-to-day transitions between closed, idle and active."""
+    return transitions.account_state_transition_rates(_models(spark, location).snapshot)
+
+
+def account_state_stationary_distribution(spark: SparkSession, location: str) -> DataFrame:
+    """Long-run share of account-days per state."""
+    return transitions.stationary_distribution(spark, account_state_transition_rates(spark, location))
+
+
+def churned_users(spark: SparkSession, location: str) -> DataFrame:
+    """Users whose accounts are all closed."""
+    return accounts.churned_users(_models(spark, location).dim_accounts)
+
+
+def fan_out_inflation_audit(spark: SparkSession, location: str) -> DataFrame:
+    """Accounts whose reported total is inflated by the repeat factors."""
+    return accounts.fan_out_inflation_audit(_models(spark, location).staged)
+
+
+def account_type_summary(spark: SparkSession, location: str) -> DataFrame:
+    """Per account type: accounts, open, transacting, total and mean totals."""
+    return accounts.account_type_summary(_models(spark, location, fan_out=False).dim_accounts)
+
+
+def approx_transaction_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    """Per account type: approximate quantiles of plain lifetime totals."""
+    return accounts.approx_transaction_quantiles(_models(spark, location, fan_out=False).dim_accounts)
+
+
+def dim_vs_snapshot_status_mismatch(spark: SparkSession, location: str) -> DataFrame:
+    """Accounts whose dimension and latest snapshot open flags disagree."""
+    models = _models(spark, location)
+    return accounts.dim_vs_snapshot_status_mismatch(models.dim_accounts, models.snapshot)
+
+
+def new_accounts_per_day(spark: SparkSession, location: str) -> DataFrame:
+    """Accounts opened per UTC day and type."""
+    return lifecycle.new_accounts_per_day(_models(spark, location).staged.created)
+
+
+def lifecycle_events_per_day(spark: SparkSession, location: str) -> DataFrame:
+    """Per UTC day: accounts created, closures and reopenings."""
+    return lifecycle.lifecycle_events_per_day(_models(spark, location).staged)
+
+
+def new_users_per_week(spark: SparkSession, location: str) -> DataFrame:
+    """Users per week of first creation and the accounts they opened."""
+    return lifecycle.new_users_per_week(_models(spark, location).staged.created)
+
+
+def user_account_type_mix(spark: SparkSession, location: str) -> DataFrame:
+    """Per user: accounts per type."""
+    return lifecycle.user_account_type_mix(_models(spark, location).staged.created)
+
+
+def user_activity_span(spark: SparkSession, location: str) -> DataFrame:
+    """Per user: first and last transaction day and active days."""
+    return lifecycle.user_activity_span(_models(spark, location).staged)
+
+
+def transactions_daily_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Per transaction date: rows, transactions and distinct accounts."""
+    return lifecycle.transactions_daily_totals(_models(spark, location).staged.transactions)
+
+
+def approx_monthly_transacting_accounts(spark: SparkSession, location: str) -> DataFrame:
+    """Per month: sketch estimate of distinct transacting accounts."""
+    return lifecycle.approx_monthly_transacting_accounts(_models(spark, location).staged.transactions)
+
+
+def top_accounts_by_transactions(spark: SparkSession, location: str) -> DataFrame:
+    """The hundred known accounts with the most transactions."""
+    return lifecycle.top_accounts_by_transactions(_models(spark, location).staged)
+
+
+def account_status_at_instant(spark: SparkSession, location: str,
+                              instant: dt.datetime = STATUS_INSTANT) -> DataFrame:
+    """Status of every account at one instant."""
+    return lifecycle.account_status_at_instant(_models(spark, location).staged, instant)
+
+
+def reopen_latency(spark: SparkSession, location: str) -> DataFrame:
+    """Each reopening with the closure it undoes and the seconds between."""
+    return lifecycle.reopen_latency(_models(spark, location).staged)
+
+
+def orphan_events(spark: SparkSession, location: str) -> DataFrame:
+    """Event ids missing from the creation log."""
+    return audits.orphan_events(_models(spark, location).staged)
+
+
+def events_before_creation(spark: SparkSession, location: str) -> DataFrame:
+    """Events dated before their account's creation."""
+    return audits.events_before_creation(_models(spark, location).staged)
+
+
+def snapshot_transaction_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    """Feed rows and transactions per reason they miss the snapshot."""
+    return audits.snapshot_transaction_reconciliation(_models(spark, location).staged, REPORTING_AS_OF)
+
+
+def source_profile(spark: SparkSession, location: str) -> DataFrame:
+    """Rows, NULLs and distinct values of every raw column."""
+    return audits.source_profile(read_sources(spark, location))
+
+
+def duplicate_row_summary(spark: SparkSession, location: str) -> DataFrame:
+    """Exact repeated rows and repeated keys per raw table."""
+    return audits.duplicate_row_summary(read_sources(spark, location))
+
+
+def quarantine_invalid_source_rows(spark: SparkSession, location: str, schema: str | None = None,
+                                   publish: bool = False) -> DataFrame:
+    """Raw rows breaking a staging rule, one row per row and reason.
+
+    With ``publish``, the valid rows of each table go to ``<table>_valid``
+    and the quarantine to ``quarantined_source_rows`` in ``schema``.
+    """
+    quarantined, valid = audits.quarantine(read_sources(spark, location))
+    if publish:
+        for table, df in valid.items():
+            write_table(df, f"{table}_valid", spark, schema)
+        return spark.table(write_table(quarantined, "quarantined_source_rows", spark, schema))
+    return quarantined

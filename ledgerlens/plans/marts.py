@@ -91,6 +91,18 @@ def account_event_summary(staged: Staged) -> DataFrame:
     )
 
 
+def _dim_account_rows(staged: Staged) -> DataFrame:
+    creations = staged.created.groupBy("account_id", "user_id", "account_type", "created_at").agg(
+        F.count(F.lit(1)).alias("copies"))
+    known, unknown = split_null_key(creations, "account_id")
+    joined = known.join(account_event_summary(staged), "account_id", "left")
+    return joined.unionByName(unknown, allowMissingColumns=True)
+
+
+def _reported_total() -> Column:
+    return F.col("true_total") * _repeat_factor(F.col("n_closures"), F.col("n_reopenings"), F.col("copies"))
+
+
 def dim_accounts(staged: Staged, options: RunOptions = RunOptions()) -> DataFrame:
     """Current state and lifetime activity per distinct creation row.
 
@@ -98,16 +110,8 @@ def dim_accounts(staged: Staged, options: RunOptions = RunOptions()) -> DataFram
     events of the account count, with no date cut-off. Events of ids missing
     from the creation log are dropped.
     """
-    creations = staged.created.groupBy("account_id", "user_id", "account_type", "created_at").agg(
-        F.count(F.lit(1)).alias("copies"))
-    known, unknown = split_null_key(creations, "account_id")
-    joined = known.join(account_event_summary(staged), "account_id", "left")
-    rows = joined.unionByName(unknown, allowMissingColumns=True)
-    if options.fan_out:
-        total = F.col("true_total") * _repeat_factor(F.col("n_closures"), F.col("n_reopenings"), F.col("copies"))
-    else:
-        total = F.col("true_total")
-    return rows.select(
+    total = _reported_total() if options.fan_out else F.col("true_total")
+    return _dim_account_rows(staged).select(
         "account_id",
         "user_id",
         "account_type",
@@ -120,6 +124,13 @@ def dim_accounts(staged: Staged, options: RunOptions = RunOptions()) -> DataFram
     )
 
 
+def dim_accounts_with_true_totals(staged: Staged) -> DataFrame:
+    """Dimension keys with the reported total and ``true_total``, the plain sum."""
+    return _dim_account_rows(staged).select(
+        "account_id", "user_id", "account_type", F.col("created_at").alias("account_created_at"),
+        _reported_total().alias("total_account_transactions"), "true_total")
+
+
 # ------------------------------------------------------------------- snapshot
 
 

@@ -13,7 +13,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.options import REPORTING_AS_OF, RunOptions
-from ledgerlens.plans import accounts, activity, audits, lifecycle, marts, pipeline, quality, staging, transitions
+from ledgerlens.plans import (
+    accounts,
+    activity,
+    audits,
+    incremental,
+    lifecycle,
+    marts,
+    pipeline,
+    quality,
+    staging,
+    transitions,
+)
 from ledgerlens.plans.models import ModelSet
 from ledgerlens.sources import publish_view, read_sources, read_table, write_table
 
@@ -352,3 +363,27 @@ def quarantine_invalid_source_rows(spark: SparkSession, location: str, schema: s
             write_table(df, f"{table}_valid", spark, schema)
         return spark.table(write_table(quarantined, "quarantined_source_rows", spark, schema))
     return quarantined
+
+
+# -------------------------------------------------------------- incremental
+
+INCREMENTAL_FIRST_AS_OF = dt.date(2024, 12, 1)
+UPSERT_CUTOFF = dt.date(2024, 7, 1)
+
+
+def snapshot_incremental_append(spark: SparkSession, location: str, schema: str | None = None,
+                                table: str = "fct_accounts_snapshot_day_incremental") -> DataFrame:
+    """Store the snapshot as of 2024-12-01, then append the days up to 2025-01-01."""
+    raw = read_sources(spark, location)
+    incremental.append_snapshot(raw, table, RunOptions(as_of=INCREMENTAL_FIRST_AS_OF), schema)
+    return incremental.append_snapshot(raw, table, RunOptions(as_of=REPORTING_AS_OF), schema)
+
+
+def dim_accounts_upsert(spark: SparkSession, location: str, schema: str | None = None,
+                        table: str = "dim_accounts_upserted") -> DataFrame:
+    """Store the dimension of events before 2024-07-01, then merge the rest."""
+    raw = read_sources(spark, location)
+    first, second = incremental.split_by_event_day(raw, UPSERT_CUTOFF)
+    options = RunOptions(as_of=REPORTING_AS_OF)
+    incremental.store_dimension(first, table, options, schema)
+    return incremental.merge_dimension(raw, second, table, options, schema)

@@ -90,4 +90,6 @@ def dirty_sources(spark) -> RawSources:
 
 
 def rows(df, *order):
-    return [tuple(r) for r in df.orderBy(*order).collect()] if order else sorted(tuple(r) for r in df.collect())
+    if order:
+        return [tuple(r) for r in df.orderBy(*order).collect()]
+    return sorted((tuple(r) for r in df.collect()), key=repr)

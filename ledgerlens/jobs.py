@@ -27,6 +27,7 @@ from ledgerlens.plans import (
 )
 from ledgerlens.plans.models import ModelSet
 from ledgerlens.sources import publish_view, read_sources, read_table, write_table
+from ledgerlens.streaming import jobs as stream_jobs
 
 
 def _models(spark: SparkSession, location: str, as_of: dt.date = REPORTING_AS_OF, **options) -> ModelSet:
@@ -387,3 +388,31 @@ def dim_accounts_upsert(spark: SparkSession, location: str, schema: str | None =
     options = RunOptions(as_of=REPORTING_AS_OF)
     incremental.store_dimension(first, table, options, schema)
     return incremental.merge_dimension(raw, second, table, options, schema)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def stream_transactions_daily_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Streaming daily totals of the transaction feed."""
+    return stream_jobs.transactions_daily_totals(spark, location)
+
+
+def stream_account_open_status(spark: SparkSession, location: str) -> DataFrame:
+    """Streaming open status per account from closures and reopenings."""
+    return stream_jobs.account_open_status(spark, location)
+
+
+def stream_dim_accounts_upsert(spark: SparkSession, location: str) -> DataFrame:
+    """Account dimension upserted while the four feeds stream in."""
+    return stream_jobs.dim_accounts_upsert(spark, location, as_of=REPORTING_AS_OF)
+
+
+def stream_snapshot_update(spark: SparkSession, location: str) -> DataFrame:
+    """Daily snapshot revised while the four feeds stream in."""
+    return stream_jobs.snapshot_update(spark, location, REPORTING_AS_OF)
+
+
+def stream_quarantine_sink(spark: SparkSession, location: str) -> DataFrame:
+    """Streaming validation with a quarantine and staged valid rows."""
+    return stream_jobs.quarantine_sink(spark, location)

@@ -18,6 +18,7 @@ from ledgerlens.plans import (
     activity,
     audits,
     incremental,
+    learning,
     lifecycle,
     marts,
     pipeline,
@@ -416,3 +417,23 @@ def stream_snapshot_update(spark: SparkSession, location: str) -> DataFrame:
 def stream_quarantine_sink(spark: SparkSession, location: str) -> DataFrame:
     """Streaming validation with a quarantine and staged valid rows."""
     return stream_jobs.quarantine_sink(spark, location)
+
+
+# --------------------------------------------------------------- learning
+
+
+def closure_risk_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Learned probability that each open account closes within a month."""
+    return learning.closure_risk_scores(_models(spark, location).snapshot, LAST_DAY)
+
+
+def transaction_volume_forecast(spark: SparkSession, location: str) -> DataFrame:
+    """Daily transactions per account type forecast for four weeks ahead."""
+    return learning.transaction_volume_forecast(_models(spark, location).staged, LAST_DAY)
+
+
+def user_segments(spark: SparkSession, location: str) -> DataFrame:
+    """Behaviour segments of users by account mix, tenure and activity."""
+    models = _models(spark, location)
+    plain = _models(spark, location, fan_out=False).dim_accounts
+    return learning.user_segments(learning.user_features(models.staged, models.dim_users, plain, LAST_DAY))

@@ -34,7 +34,7 @@ RECEIVED_COLUMNS = ["source", "account_id_hashed", *FIELDS, "batch_id"]
 RECEIVED_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in RECEIVED_COLUMNS[:-1]] + [T.StructField("batch_id", T.LongType())]
 )
-TOKEN_PROPERTY = "ledgerlens.stream_token"
+RUN_ID_PROPERTY = "ledgerlens.stream_run_id"
 
 
 def _feed_path(location: str, table: str) -> str:
@@ -44,11 +44,17 @@ def _feed_path(location: str, table: str) -> str:
 def feed_stream(spark: SparkSession, location: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """One raw table as a file stream, tagged and flattened to text fields."""
     path = _feed_path(location, table)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    batch = spark.read.parquet(path)
+    reader = spark.readStream.schema(batch.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(path)
+    file_name = f"{table}.parquet"
+    if any(f.rstrip("/").endswith("/" + file_name) for f in batch.inputFiles()):
+        # A table stored as one file: a file stream needs a folder, so watch
+        # the parent folder for that file name only.
+        stream = reader.option("pathGlobFilter", file_name).parquet(location)
+    else:
+        stream = reader.parquet(path)
     rest = [c for c in FEED_COLUMNS[table] if c != "account_id_hashed"]
     fields = [stream[c].try_cast("string").alias(f) for c, f in zip(rest, FIELDS)]
     fields += [F.lit(None).cast("string").alias(f) for f in FIELDS[len(rest):]]
@@ -89,20 +95,20 @@ def received_sources(received: DataFrame) -> RawSources:
     return RawSources(*frames)
 
 
-def _stream_token(spark: SparkSession, table: str, schema: str | None) -> str:
-    """The received table's stream token, creating the empty table first.
+def _stream_run_id(spark: SparkSession, table: str, schema: str | None) -> str:
+    """The received table's stream run id, creating the empty table first.
 
-    Progress is stored under this token, so it always belongs to the received
+    Progress is stored under this run id, so it always belongs to the received
     rows it describes: a dropped table starts a fresh stream.
     """
     name = received_name(spark, table, schema)
     if not spark.catalog.tableExists(name):
         write_table(spark.createDataFrame([], RECEIVED_SCHEMA), table, spark, schema, partition_by=["batch_id"])
-        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{TOKEN_PROPERTY}' = '{uuid.uuid4().hex}')")
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{RUN_ID_PROPERTY}' = '{uuid.uuid4().hex}')")
     for row in spark.sql(f"SHOW TBLPROPERTIES {name}").collect():
-        if row[0] == TOKEN_PROPERTY:
+        if row[0] == RUN_ID_PROPERTY:
             return row[1]
-    raise ValueError(f"{name} has no stream token")
+    raise ValueError(f"{name} has no stream run id")
 
 
 def run_stream(spark: SparkSession, stream: DataFrame, name: str,
@@ -113,10 +119,10 @@ def run_stream(spark: SparkSession, stream: DataFrame, name: str,
     table's token, so a later run resumes after the last committed batch.
     """
     configure(spark)
-    token = _stream_token(spark, received_table, schema)
+    run_id = _stream_run_id(spark, received_table, schema)
     query = (
         stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", scratch_path(spark, f"streams/{name}-{token}"))
+        .option("checkpointLocation", scratch_path(spark, f"streams/{name}-{run_id}"))
         .trigger(availableNow=True)
         .start()
     )

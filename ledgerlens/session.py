@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import tempfile
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -65,3 +67,22 @@ def local_session(app_name: str = "ledgerlens", cores: str = "*", partitions: in
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+_packaged_applications: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package, as ``--py-files`` would, however
+    the application was started. The first call of an application sends it."""
+    context = spark.sparkContext
+    if context.applicationId in _packaged_applications:
+        return
+    package = Path(__file__).resolve().parent
+    # The driver serves this file to executors for as long as it runs.
+    archive = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="ledgerlens-package-")), "ledgerlens.zip")
+    with zipfile.ZipFile(archive, "w") as file:
+        for source in sorted(package.rglob("*.py")):
+            file.write(source, source.relative_to(package.parent))
+    context.addPyFile(archive)
+    _packaged_applications.add(context.applicationId)

@@ -35,11 +35,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``(doc_id, text)`` of every identified row; a null text is empty."""
-    return docs.where(F.col(id_column).isNotNull()).select(
-        F.col(id_column).cast("long").alias("doc_id"),
-        F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
+def texts(docs: DataFrame, *others: str) -> DataFrame:
+    """``(doc_id, text)`` and ``others`` of every row with an id; a null text is
+    empty."""
+    return docs.where("doc_id is not null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), *others)
 
 
 def text_bytes(docs: DataFrame) -> int:

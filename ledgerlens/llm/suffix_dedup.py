@@ -27,9 +27,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlens.llm.common import text_bytes, texts
 
@@ -54,9 +56,11 @@ class Block:
     """Texts laid end to end, in an order that does not depend on how they came."""
 
     def __init__(self, ids: list[int], values: list[str]):
-        rows = sorted((i, text.encode()) for i, text in zip(ids, values))
-        self.ids = np.array([i for i, _ in rows], np.int64)
-        self.texts = [text for _, text in rows]
+        encoded = [text.encode() for text in values]
+        #: Where each row was.
+        self.order = sorted(range(len(ids)), key=lambda row: (ids[row], encoded[row]))
+        self.ids = np.array([ids[row] for row in self.order], np.int64)
+        self.texts = [encoded[row] for row in self.order]
         self.ends = np.cumsum([len(text) for text in self.texts], dtype=np.int64)
         self.starts = self.ends - [len(text) for text in self.texts]
         self.data = np.frombuffer(b"".join(self.texts) + bytes(8), np.uint8)
@@ -199,10 +203,9 @@ def _spans(found: np.ndarray, member: np.ndarray, surroundings: np.ndarray, ids:
     return member[row], at[row] + start - BEFORE, at[row] + end - 1 - BEFORE + LENGTH
 
 
-def repeated_spans(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents in blocks, and for each block rows of packed ``spans``: a
+def repeated_spans(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``texts`` in blocks, and for each block rows of packed ``spans``: a
     document's number in the block, start and end, as 64-bit integers."""
-    rows = texts(docs)
     parts = 1 + text_bytes(rows) // BLOCK_BYTES
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(parts)))
     sample = (rows.select("doc_id", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
@@ -284,8 +287,9 @@ def _united(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts[new], reach[np.append(np.flatnonzero(new)[1:] - 1, len(starts) - 1)]
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """``(doc_id, n_bytes, n_removed, n_spans, kept)`` for every document.
+def remove_repeated_passages(docs: DataFrame, *others: str) -> DataFrame:
+    """``(doc_id, n_bytes, n_removed, n_spans, kept)`` for every document, and its
+    columns ``others``.
 
     Each byte is removed that is covered by a 50-byte string which also starts in
     a document with a smaller id. Strings are judged on the whole input, whatever
@@ -310,9 +314,22 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             removed.append(len(text) - len(kept[-1]))
             runs.append(len(starts))
         return pa.table([pa.array(block.ids), pa.array([len(t) for t in block.texts], pa.int64()),
-                         pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary())],
-                        ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                         pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary()),
+                         *left.select(others).take(block.order).columns],
+                        ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", *others])
 
-    blocks, spans = repeated_spans(docs)
+    rows = texts(docs, *others)
+    schema = StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    blocks, spans = repeated_spans(rows)
     return blocks.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+        cut, StructType(schema.fields + rows.select(*others).schema.fields))
+
+
+def whole_characters(kept: str) -> F.Column:
+    """The column ``kept`` as text, without characters that a cut has split."""
+
+    @F.pandas_udf("string")
+    def decoded(values: pd.Series) -> pd.Series:
+        return values.map(lambda data: data.decode(errors="ignore"))
+
+    return decoded(kept)

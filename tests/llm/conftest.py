@@ -1,5 +1,6 @@
 import pytest
 
+from ledgerlens.session import checkpoint_dir
 from tests.llm.cases import documents
 
 DOCUMENT_SCHEMA = "doc_id long, text string, kept string, batch string"
@@ -19,3 +20,8 @@ def docs(spark, document_rows):
 @pytest.fixture(scope="session")
 def no_docs(spark):
     return spark.createDataFrame([], DOCUMENT_SCHEMA)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def checkpoints(spark):
+    return checkpoint_dir(spark)

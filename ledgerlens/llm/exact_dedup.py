@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.common import stored, texts
 
 #: Documents in a block, about; there are as many fingerprint owners as blocks.
-BLOCK_ROWS = 1_000_000
+BLOCK_ROWS = 100_000
 
 
 def golomb_encode(values: np.ndarray) -> bytes:

@@ -32,8 +32,8 @@ SKETCH = 64
 #: Times a crowded bucket is split, and sets from which it is crowded.
 DEPTH, CROWDED = 4, 500
 
-#: Sets of a block in the exact comparison.
-BLOCK = 1_000
+#: Sets of a block in the exact comparison, and sketches in a task, about.
+BLOCK, COMPARED = 1_000, 50_000
 
 #: Chance to find a pair right at the threshold in buckets split ``DEPTH`` times.
 RECALL = 0.995
@@ -132,7 +132,7 @@ def _candidates(buckets: DataFrame, sketches: DataFrame, threshold: float) -> Da
         a, b = (np.concatenate(x) for x in zip(*links))
         return pa.table({"a": a[a != b], "b": b[a != b]})
 
-    parts = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 1 + buckets.count() // COMPARED
     return (buckets.join(sketches, "doc_id").withColumn("part", F.pmod("bucket", F.lit(parts)))
             .select("part", "bucket", "doc_id", "sketch").groupBy("part").applyInArrow(compare, "a long, b long").distinct())
 
@@ -180,8 +180,8 @@ def _exact_links(sets: DataFrame, groups: DataFrame, threshold: float) -> DataFr
               .select(F.col("node").alias("doc_id"), "component", "own",
                       F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right")))
     # Small groups share a task's table, as far as they are dealt alike.
-    parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    task = F.when((F.col("left") == 0) & (F.col("right") == 0), F.pmod(F.xxhash64("component"), F.lit(8 * parts))).otherwise(
+    parts = 1 + groups.count() // BLOCK
+    task = F.when(F.col("right") == 0, F.pmod(F.xxhash64("component"), F.lit(parts))).otherwise(
         F.xxhash64("component", "left", "right"))
 
     def compare(table: pa.Table) -> pa.Table:

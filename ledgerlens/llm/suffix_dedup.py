@@ -29,6 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -116,12 +117,13 @@ def _split(keys: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, slice]]:
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """Sorted integers with their first bytes together, which compress well."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit integers, compressed with their first bytes together and so on."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
-def _from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+def _from_planes(data: bytes, kind: type = np.uint64) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def multikey_groups(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -177,16 +179,16 @@ def _repeated_starts(around: np.ndarray, before: np.ndarray, after: np.ndarray,
     """For each surroundings and each place where a string around the anchor can
     start, the smallest document that has this string; ``first`` is the smallest
     document that has the surroundings."""
-    places = np.arange(GRAMS)
-    row, place = np.nonzero((places >= BEFORE - before[:, None]) & (places + LENGTH <= BEFORE + after[:, None]))
     found = np.repeat(first[:, None], GRAMS, axis=1)
-    strings = np.zeros((len(row), -(-LENGTH // 8) * 8), np.uint8)
-    strings[:, :LENGTH] = np.lib.stride_tricks.sliding_window_view(around, LENGTH, axis=1)[row, place]
-    rows, group = multikey_groups(strings.view(">u8").astype(np.uint64))
-    if len(rows):
-        starts = np.flatnonzero(np.diff(group, prepend=-1))
-        least = np.minimum.reduceat(first[row[rows]], starts)
-        found[row[rows], place[rows]] = np.repeat(least, np.diff(starts, append=len(rows)))
+    for place in range(GRAMS):
+        own = np.flatnonzero((place >= BEFORE - before) & (place + LENGTH <= BEFORE + after))
+        strings = np.zeros((len(own), -(-LENGTH // 8) * 8), np.uint8)
+        strings[:, :LENGTH] = around[own, place:place + LENGTH]
+        rows, group = multikey_groups(strings.view(">u8").astype(np.uint64))
+        if len(rows):
+            starts = np.flatnonzero(np.diff(group, prepend=-1))
+            least = np.minimum.reduceat(first[own[rows]], starts)
+            found[own[rows], place] = np.repeat(least, np.diff(starts, append=len(rows)))
     return found
 
 
@@ -205,7 +207,7 @@ def _spans(found: np.ndarray, member: np.ndarray, surroundings: np.ndarray, ids:
 
 def repeated_spans(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of ``texts`` in blocks, and for each block rows of packed ``spans``: a
-    document's number in the block, start and end, as 64-bit integers."""
+    document's number in the block, start and end."""
     parts = 1 + text_bytes(rows) // BLOCK_BYTES
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(parts)))
     sample = (rows.select("doc_id", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
@@ -248,14 +250,14 @@ def repeated_spans(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
             same = _equal_rows(shape)
             _, first = np.unique(same, return_index=True)
             members = np.column_stack([same, document, block.ids[document], places - block.starts[document]])
-            sent.append((part, shape[first].tobytes(), np.ascontiguousarray(members.T).tobytes()))
+            sent.append((part, zstandard.compress(shape[first].tobytes(), 1), _planes(np.ascontiguousarray(members.T))))
         return pa.table([pa.array([s[0] for s in sent], pa.int64()), pa.array([key[0].as_py()] * len(sent), pa.int64()),
                          pa.array([s[1] for s in sent], pa.binary()), pa.array([s[2] for s in sent], pa.binary())],
                         ["part", "block", "around", "members"])
 
     def compare(table: pa.Table) -> pa.Table:
-        shapes = [np.frombuffer(a, np.uint8).reshape(-1, AROUND + 2) for a in table.column("around").to_pylist()]
-        members = [np.frombuffer(m, np.int64).reshape(4, -1) for m in table.column("members").to_pylist()]
+        shapes = [np.frombuffer(zstandard.decompress(a), np.uint8).reshape(-1, AROUND + 2) for a in table.column("around").to_pylist()]
+        members = [_from_planes(m, np.int64).reshape(4, -1) for m in table.column("members").to_pylist()]
         same = _equal_rows(np.concatenate(shapes))
         _, rows = np.unique(same, return_index=True)
         shape = np.concatenate(shapes)[rows]
@@ -266,7 +268,7 @@ def repeated_spans(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
             np.minimum.at(first, of, own[2])
         around, before, after = shape[:, :AROUND], shape[:, AROUND].astype(np.int64), shape[:, AROUND + 1].astype(np.int64)
         found = _repeated_starts(around, before, after, first)
-        spans = [np.concatenate(_spans(found, own[1], of, own[2], own[3], before, after)).astype(np.int64).tobytes()
+        spans = [_planes(np.concatenate(_spans(found, own[1], of, own[2], own[3], before, after)).astype(np.int64))
                  for own, of in zip(members, classes)]
         return pa.table([table.column("block"), pa.array(spans, pa.binary())], ["block", "spans"])
 
@@ -301,7 +303,7 @@ def remove_repeated_passages(docs: DataFrame, *others: str) -> DataFrame:
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
         block = Block(left.column("doc_id").to_pylist(), left.column("text").to_pylist())
-        spans = [np.frombuffer(s, np.int64).reshape(3, -1) for s in right.column("spans").to_pylist()]
+        spans = [_from_planes(s, np.int64).reshape(3, -1) for s in right.column("spans").to_pylist()]
         number, start, end = np.concatenate([np.zeros((3, 0), np.int64), *spans], axis=1)
         order = np.argsort(number, kind="stable")
         own = np.searchsorted(number[order], np.arange(len(block.ids) + 1))

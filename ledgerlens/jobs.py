@@ -72,8 +72,8 @@ def stg_account_transactions(spark: SparkSession, location: str) -> DataFrame:
 
 
 def dim_accounts(spark: SparkSession, location: str) -> DataFrame:
-    """Account dimension with the reported (repeat-factor) totals."""
-    return _models(spark, location).dim_accounts
+    """Account dimension with the reported (repeat-factor) totals, as a table."""
+    return spark.table(write_table(_models(spark, location).dim_accounts, "dim_accounts", spark))
 
 
 def dim_accounts_true_totals(spark: SparkSession, location: str) -> DataFrame:
@@ -82,8 +82,8 @@ def dim_accounts_true_totals(spark: SparkSession, location: str) -> DataFrame:
 
 
 def fct_accounts_snapshot_day(spark: SparkSession, location: str, as_of: dt.date = REPORTING_AS_OF) -> DataFrame:
-    """Daily account snapshot through the day before ``as_of``."""
-    return _models(spark, location, as_of).snapshot
+    """Daily account snapshot through the day before ``as_of``, as a table."""
+    return spark.table(write_table(_models(spark, location, as_of).snapshot, "fct_accounts_snapshot_day", spark))
 
 
 def snapshot_true_totals(spark: SparkSession, location: str) -> DataFrame:
@@ -102,13 +102,13 @@ def snapshot_through_as_of(spark: SparkSession, location: str) -> DataFrame:
 
 
 def dim_users(spark: SparkSession, location: str) -> DataFrame:
-    """User dimension from the creation log and the latest snapshot rows."""
-    return _models(spark, location).dim_users
+    """User dimension from the creation log and the latest snapshot rows, as a table."""
+    return spark.table(write_table(_models(spark, location).dim_users, "dim_users", spark))
 
 
 def accounts_daily(spark: SparkSession, location: str) -> DataFrame:
     """Reporting table: the snapshot with account type and first creation time."""
-    return _models(spark, location).accounts_daily
+    return spark.table(write_table(_models(spark, location).accounts_daily, "accounts_daily", spark))
 
 
 def accounts_daily_from_models(spark: SparkSession, location: str) -> DataFrame:
@@ -157,7 +157,7 @@ def build_all_models(spark: SparkSession, location: str, schema: str | None = No
 
 LAST_DAY = REPORTING_AS_OF - dt.timedelta(days=1)
 STATUS_DAY = dt.date(2024, 6, 30)
-STATUS_INSTANT = dt.datetime(2024, 7, 1, 0, 0, 0)
+STATUS_INSTANT = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def daily_active_users_7d(spark: SparkSession, location: str) -> DataFrame:
@@ -353,7 +353,7 @@ def duplicate_row_summary(spark: SparkSession, location: str) -> DataFrame:
 
 
 def quarantine_invalid_source_rows(spark: SparkSession, location: str, schema: str | None = None,
-                                   publish: bool = False) -> DataFrame:
+                                   publish: bool = True) -> DataFrame:
     """Raw rows breaking a staging rule, one row per row and reason.
 
     With ``publish``, the valid rows of each table go to ``<table>_valid``

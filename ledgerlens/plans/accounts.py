@@ -40,7 +40,7 @@ def fan_out_inflation_audit(staged: Staged) -> DataFrame:
         *DIM_KEY,
         F.col("total_account_transactions").alias("reported_total"),
         "true_total",
-        (F.col("total_account_transactions") / F.col("true_total")).cast("long").alias("inflation_factor"),
+        F.expr("total_account_transactions div true_total").alias("inflation_factor"),
     )
 
 

@@ -255,9 +255,11 @@ def closed_yet_active_accounts(snapshot: DataFrame, last_day: dt.date) -> DataFr
 
 def dormant_open_accounts(snapshot: DataFrame, last_day: dt.date, quiet_days: int = 90) -> DataFrame:
     """Accounts open on the last day with no transaction row for more than
-    ``quiet_days`` days, or never."""
+    ``quiet_days`` days, or never. An account with several users is listed once,
+    with the smallest user id."""
     known = snapshot.where(F.col("account_id").isNotNull())
-    candidates = known.where((_day() == F.lit(last_day)) & _open()).select("account_id", "user_id").dropDuplicates()
+    candidates = known.where((_day() == F.lit(last_day)) & _open()).groupBy("account_id").agg(
+        F.min("user_id").alias("user_id"))
     last_active = known.groupBy("account_id").agg(F.max(F.when(_transacting(), _day())).alias("last_active_day"))
     return (
         candidates.join(last_active, "account_id", "left")

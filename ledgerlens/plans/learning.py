@@ -28,6 +28,17 @@ def _materialized(df: DataFrame) -> DataFrame:
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
+
+def _fit_until_stable(estimator, data: DataFrame, iterations: str, limit: int = 100):
+    """Fit with a higher limit for as long as the limit is what ended the fit;
+    ``iterations`` names the count in the model's summary."""
+    while True:
+        model = estimator.copy({estimator.maxIter: limit}).fit(data)
+        if getattr(model.summary, iterations) < limit:
+            return model
+        limit *= 4
+
+
 RISK_FEATURES = ["age_days", "log_to_date", "log_last_7", "is_active", "days_since_tx", "closures", "reopenings"]
 
 
@@ -82,7 +93,7 @@ def closure_risk_model(snapshot: DataFrame, last_day: dt.date, horizon_days: int
     data = _materialized(assembler.transform(labelled).withColumn(
         "fold", F.pmod(F.xxhash64("account_id", F.lit(seed)), F.lit(5))))
     train, held_out = data.where(F.col("fold") != 0), data.where(F.col("fold") == 0)
-    model = LogisticRegression(maxIter=100, regParam=0.01, labelCol="label").fit(train)
+    model = _fit_until_stable(LogisticRegression(regParam=0.01, labelCol="label"), train, "totalIterations")
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(held_out))
     return model, auc, assembler
 
@@ -115,22 +126,28 @@ def daily_type_totals(staged: Staged, last_day: dt.date) -> DataFrame:
 
 
 def transaction_volume_forecast(staged: Staged, last_day: dt.date, horizon_days: int = 28,
-                                weeks: int = 8) -> DataFrame:
-    """Forecast per account type and day for ``horizon_days`` after
-    ``last_day``: the mean of the same weekday over the last ``weeks`` weeks
-    (a seasonal-naive forecast; days without rows count as zero)."""
-    history_start = last_day - dt.timedelta(days=7 * weeks - 1)
-    totals = daily_type_totals(staged, last_day).where(F.col("day") >= F.lit(history_start))
-    types = totals.select("account_type").distinct()
-    calendar = types.select("account_type", F.explode(F.sequence(F.lit(history_start), F.lit(last_day))).alias("day"))
-    filled = calendar.join(totals, ["account_type", "day"], "left").fillna(0, ["transactions"])
-    profile = filled.groupBy("account_type", F.dayofweek("day").alias("weekday")).agg(
-        F.avg("transactions").alias("forecast_transactions"))
+                                half_life_days: int = 28) -> DataFrame:
+    """Forecast per account type and day for ``horizon_days`` after ``last_day``.
+
+    A day's forecast is the mean of the same weekday over the whole feed, days
+    without rows counting as zero, where a day's weight halves with every
+    ``half_life_days`` of age. A type without transactions is forecast zero.
+    """
+    totals = daily_type_totals(staged, last_day)
+    types = staged.created.where(F.col("account_id").isNotNull()).select("account_type").distinct()
+    spans = types.join(totals.groupBy("account_type").agg(F.min("day").alias("first_day")), "account_type", "left")
+    first_day = F.least(F.coalesce("first_day", F.lit(last_day)), F.date_sub(F.lit(last_day), 6))
+    calendar = spans.select("account_type", F.explode(F.sequence(first_day, F.lit(last_day))).alias("day"))
+    weight = F.pow(F.lit(0.5), F.datediff(F.lit(last_day), "day") / half_life_days)
+    profile = (
+        calendar.join(totals, ["account_type", "day"], "left").fillna(0, ["transactions"]).withColumn("weight", weight)
+        .groupBy("account_type", F.dayofweek("day").alias("weekday"))
+        .agg((F.sum(F.col("weight") * F.col("transactions")) / F.sum("weight")).alias("forecast_transactions"))
+    )
     horizon = types.select("account_type", F.explode(F.sequence(
         F.lit(last_day + dt.timedelta(days=1)), F.lit(last_day + dt.timedelta(days=horizon_days)))).alias("forecast_day"))
-    return horizon.join(profile, (horizon.account_type == profile.account_type)
-                        & (F.dayofweek(horizon.forecast_day) == profile.weekday)).select(
-        horizon.account_type, "forecast_day", "forecast_transactions")
+    return horizon.withColumn("weekday", F.dayofweek("forecast_day")).join(profile, ["account_type", "weekday"]).select(
+        "account_type", "forecast_day", "forecast_transactions")
 
 
 SEGMENT_FEATURES = ["accounts", "open_share", "active_share", "tenure_days", "pot_share", "joint_share",
@@ -162,12 +179,12 @@ def user_features(staged: Staged, dim_users: DataFrame, dim_true: DataFrame, las
     )
 
 
-def user_segments(features: DataFrame, k: int = 4, seed: int = 11, max_iter: int = 100) -> DataFrame:
+def user_segments(features: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
     """Cluster users on standardised features with k-means, iterating until
-    the centres move less than the tolerance (or ``max_iter``)."""
+    the centres move less than the tolerance."""
     assembled = _materialized(VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw_features").transform(features))
     scaled = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True).fit(assembled).transform(
         assembled)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6).fit(scaled)
+    model = _fit_until_stable(KMeans(k=k, seed=seed, tol=1e-6), scaled, "numIter")
     return model.transform(scaled).select("user_id", F.col("prediction").cast("long").alias("segment"),
                                           *SEGMENT_FEATURES)

@@ -72,6 +72,8 @@ def stationary_distribution(spark: SparkSession, rates: DataFrame) -> DataFrame:
     power = matrix.copy()
     for _ in range(64):
         power = power @ power
+        # Rounding errors would double with every squaring.
+        power = power / np.maximum(power.sum(axis=1, keepdims=True), np.finfo(float).tiny)
     averaged = sum(np.linalg.matrix_power(matrix, k) for k in range(n)) / n
     p = start @ power @ averaged
     if p.sum() > 0:

@@ -104,11 +104,13 @@ def _stream_run_id(spark: SparkSession, table: str, schema: str | None) -> str:
     name = received_name(spark, table, schema)
     if not spark.catalog.tableExists(name):
         write_table(spark.createDataFrame([], RECEIVED_SCHEMA), table, spark, schema, partition_by=["batch_id"])
-        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{RUN_ID_PROPERTY}' = '{uuid.uuid4().hex}')")
     for row in spark.sql(f"SHOW TBLPROPERTIES {name}").collect():
         if row[0] == RUN_ID_PROPERTY:
             return row[1]
-    raise ValueError(f"{name} has no stream run id")
+    # No stream has begun on a table without a run id, so it can be given one.
+    run_id = uuid.uuid4().hex
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{RUN_ID_PROPERTY}' = '{run_id}')")
+    return run_id
 
 
 def run_stream(spark: SparkSession, stream: DataFrame, name: str,

@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens import jobs
@@ -18,7 +19,7 @@ def test_closure_risk_beats_chance_on_held_out_accounts(spark, data_root):
     assert 0.0 <= got[0] <= got[1] <= 1.0 and got[2] == got[3]
 
 
-def test_forecast_is_weekday_mean_of_recent_weeks(spark):
+def test_forecast_follows_the_weekday(spark):
     # Made-up feed: one account whose counts follow the weekday number.
     last = dt.date(2024, 12, 31)
     days = [last - dt.timedelta(days=i) for i in range(60)]
@@ -28,10 +29,10 @@ def test_forecast_is_weekday_mean_of_recent_weeks(spark):
                                "date date, account_id_hashed string, transactions_num bigint")
     empty = spark.createDataFrame([], "account_id_hashed string, closed_ts string")
     staged = stage(RawSources(created, empty, empty.withColumnRenamed("closed_ts", "reopened_ts"), tx))
-    out = learning.transaction_volume_forecast(staged, last, horizon_days=14, weeks=8).collect()
+    out = learning.transaction_volume_forecast(staged, last, horizon_days=14).collect()
     assert len(out) == 14
     for row in out:
-        assert row.forecast_transactions == row.forecast_day.isoweekday()
+        assert row.forecast_transactions == pytest.approx(row.forecast_day.isoweekday())
 
 
 def test_segments_cover_every_user_once(spark, data_root):

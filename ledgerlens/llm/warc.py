@@ -31,6 +31,9 @@ FILE_BYTES, SHARD_BYTES = 32 << 20, 64 << 20
 #: Payloads shorter than this are written out each time.
 REVISIT_BYTES = 100
 
+#: Gzip level of the records; higher ones take far longer for a few percent.
+COMPRESSION = 4
+
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 MANIFEST_SCHEMA = "file string, records long, bytes long, sha256 string"
@@ -58,7 +61,7 @@ def warc_record(page_id: int, url: str | None, payload: bytes, digest: str, refe
     if refers_to is not None:
         fields |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": _record_urn(refers_to), "Refers-To-Page-ID": refers_to}
     fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
-    return gzip.compress(_headers("WARC/1.1", fields) + block + b"\r\n\r\n", mtime=0)
+    return gzip.compress(_headers("WARC/1.1", fields) + block + b"\r\n\r\n", compresslevel=COMPRESSION, mtime=0)
 
 
 class _RollingFile:

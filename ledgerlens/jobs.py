@@ -9,6 +9,7 @@ date, 2025-01-01, so the snapshot ends on 2024-12-31).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +28,7 @@ from ledgerlens.plans import (
     transitions,
 )
 from ledgerlens.plans.models import ModelSet
+from ledgerlens.session import scratch_path
 from ledgerlens.sources import publish_view, read_sources, read_table, write_table
 from ledgerlens.streaming import jobs as stream_jobs
 
@@ -124,28 +126,33 @@ def raw_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 # ------------------------------------------------------- build and checks
 
 
-def _published_models(models: ModelSet) -> dict[str, DataFrame]:
+def _checked_models(models: ModelSet) -> dict[str, DataFrame]:
+    """All models. The snapshot is built once, into the checkpoint folder, and
+    read there by the models and checks that need it."""
     staged = models.staged
+    path = scratch_path(models.spark, f"checked-snapshot-{uuid.uuid4().hex}")
+    models.snapshot.write.parquet(path)
+    snapshot = models.spark.read.parquet(path)
     return {
         "stg_account_created": staged.created,
         "stg_account_closed": staged.closed,
         "stg_account_reopened": staged.reopened,
         "stg_account_transactions": staged.transactions,
         "dim_accounts": models.dim_accounts,
-        "dim_users": models.dim_users,
-        "fct_accounts_snapshot_day": models.snapshot,
-        "accounts_daily": models.accounts_daily,
+        "dim_users": marts.dim_users(staged, snapshot),
+        "fct_accounts_snapshot_day": snapshot,
+        "accounts_daily": marts.reporting_from_stored(staged, snapshot, models.dim_accounts),
     }
 
 
 def run_data_checks(spark: SparkSession, location: str) -> DataFrame:
     """The twenty declared checks on freshly built models: failures per check."""
-    return quality.run_checks(_published_models(_models(spark, location)))
+    return quality.run_checks(_checked_models(_models(spark, location)))
 
 
 def check_offending_values(spark: SparkSession, location: str) -> DataFrame:
     """Offending values or tuples, with row counts, of every failing check."""
-    return quality.offending_values(_published_models(_models(spark, location)))
+    return quality.offending_values(_checked_models(_models(spark, location)))
 
 
 def build_all_models(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame:

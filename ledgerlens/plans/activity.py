@@ -32,21 +32,42 @@ def _transacting():
     return F.col("number_of_transactions").isNotNull()
 
 
-def _distinct_where(condition, col: str):
-    return F.count_distinct(F.when(condition, F.col(col)))
+def _account_status(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per ``keys``: distinct accounts, open and active ones, and transactions.
+
+    Rows are folded to one per account first, which leaves plain counts.
+    """
+    folded = rows.groupBy(*keys, "account_id").agg(
+        F.max(_open()).alias("open"), F.max(_active()).alias("active"),
+        F.sum("number_of_transactions").alias("transactions"))
+    known = F.col("account_id").isNotNull()
+    return folded.groupBy(*keys).agg(
+        F.count("account_id").alias("accounts"),
+        F.count_if(known & F.col("open")).alias("open_accounts"),
+        F.count_if(known & F.col("active")).alias("active_accounts"),
+        F.sum("transactions").alias("transactions"),
+    )
 
 
 def daily_active_users_7d(accounts_daily: DataFrame) -> DataFrame:
     """Per day: users and accounts active in the eight-day window, and users
-    with an open account."""
-    return (
-        accounts_daily.where(_day().isNotNull())
-        .groupBy("date_day")
-        .agg(
-            _distinct_where(_active(), "user_id").alias("active_users"),
-            _distinct_where(_active(), "account_id").alias("active_accounts"),
-            _distinct_where(_open(), "user_id").alias("open_users"),
-        )
+    with an open account.
+
+    Each row names its user and, if active, its account. These fold to one row
+    per day and id, which leaves plain counts.
+    """
+    named = accounts_daily.where(_day().isNotNull()).select("date_day", F.inline(F.array(
+        F.struct(F.lit("user").alias("kind"), F.when(_active() | _open(), F.col("user_id")).alias("id"),
+                 _active().alias("active"), _open().alias("open")),
+        F.struct(F.lit("account").alias("kind"), F.when(_active(), F.col("account_id")).alias("id"),
+                 _active().alias("active"), F.lit(False).alias("open")),
+    )))
+    folded = named.groupBy("date_day", "kind", "id").agg(F.max("active").alias("active"), F.max("open").alias("open"))
+    user, account = (F.col("id").isNotNull() & (F.col("kind") == kind) for kind in ("user", "account"))
+    return folded.groupBy("date_day").agg(
+        F.count_if(user & F.col("active")).alias("active_users"),
+        F.count_if(account).alias("active_accounts"),
+        F.count_if(user & F.col("open")).alias("open_users"),
     )
 
 
@@ -67,93 +88,59 @@ def approx_daily_active_users(accounts_daily: DataFrame, rsd: float = 0.01) -> D
 def daily_account_status_counts(accounts_daily: DataFrame) -> DataFrame:
     """Per day and account type: accounts, open and active accounts, and the
     reported transactions of the day."""
-    return (
-        accounts_daily.where(_day().isNotNull())
-        .groupBy("date_day", "account_type")
-        .agg(
-            F.count_distinct("account_id").alias("accounts"),
-            _distinct_where(_open(), "account_id").alias("open_accounts"),
-            _distinct_where(_active(), "account_id").alias("active_accounts"),
-            F.sum("number_of_transactions").alias("transactions"),
-        )
-    )
+    return _account_status(accounts_daily.where(_day().isNotNull()), "date_day", "account_type")
 
 
 def active_users_by_period(accounts_daily: DataFrame) -> DataFrame:
     """Weekly (Monday start) and monthly users and accounts with a transaction
-    row in the period."""
-    dated = accounts_daily.where(_day().isNotNull()).select(
-        "user_id", "account_id", _transacting().alias("transacting"),
-        week_start(_day()).alias("week"), month_start(_day()).alias("month"))
-    periods = dated.select(
-        "user_id", "account_id", "transacting",
-        F.explode(F.array(
-            F.struct(F.lit("week").alias("grain"), F.col("week").alias("period_start")),
-            F.struct(F.lit("month").alias("grain"), F.col("month").alias("period_start")),
-        )).alias("p"),
-    ).select("p.grain", "p.period_start", "user_id", "account_id", "transacting")
+    row in the period; periods without one have zeros."""
+    # Days without a transaction row fold into one per day, which keeps the period.
+    days = accounts_daily.where(_day().isNotNull()).select(
+        "date_day", *(F.when(_transacting(), F.col(c)).alias(c) for c in ("user_id", "account_id"))).distinct()
+    periods = days.select("user_id", "account_id", F.inline(F.array(
+        F.struct(F.lit("week").alias("grain"), week_start(_day()).alias("period_start")),
+        F.struct(F.lit("month").alias("grain"), month_start(_day()).alias("period_start")),
+    )))
     return periods.groupBy("grain", "period_start").agg(
-        _distinct_where(F.col("transacting"), "user_id").alias("active_users"),
-        _distinct_where(F.col("transacting"), "account_id").alias("active_accounts"),
-    )
+        F.count_distinct("user_id").alias("active_users"), F.count_distinct("account_id").alias("active_accounts"))
 
 
 def dau_mau_ratio(accounts_daily: DataFrame, window_days: int = 30) -> DataFrame:
     """Per day: users transacting that day, users transacting in the 30 days
     ending that day, and their ratio.
 
-    Each (user, day) of activity is spread to the days whose window covers it
-    (30 rows each), so the trailing distinct count becomes a plain per-day
-    distinct count with no self-join.
+    An active day keeps its user in the trailing count until the user's next
+    active day, or for 30 days. Each such span adds one where it starts and takes
+    one away where it ends, so a running sum over the calendar gives the count.
     """
-    dated = accounts_daily.where(_day().isNotNull())
-    days = dated.select("date_day").distinct()
-    active = dated.where(_transacting() & F.col("user_id").isNotNull()).select("user_id", "date_day").distinct()
-    spread = active.select(
-        "user_id", "date_day",
-        F.explode(F.sequence(F.lit(0), F.lit(window_days - 1))).alias("offset"),
-    ).select("user_id", (F.col("offset") == 0).alias("same_day"),
-             F.date_add("date_day", F.col("offset")).alias("covered_day"))
-    counts = spread.groupBy(F.col("covered_day").alias("date_day")).agg(
-        F.count_distinct(F.when(F.col("same_day"), F.col("user_id"))).alias("dau"),
-        F.count_distinct("user_id").alias("mau"),
-    )
+    # Rows without a transacting user fold into one per day, which keeps the day.
+    user = F.when(_transacting(), F.col("user_id")).alias("user_id")
+    active = accounts_daily.where(_day().isNotNull()).select("date_day", user).distinct()
+    following = F.lead("date_day").over(Window.partitionBy("user_id").orderBy("date_day"))
+    one = F.col("user_id").isNotNull().cast("long")
+    changes = active.withColumn("end", F.least(following, F.date_add("date_day", window_days))).select(F.inline(F.array(
+        F.struct("date_day", one.alias("dau"), one.alias("change"), F.lit(True).alias("in_calendar")),
+        F.struct(F.col("end").alias("date_day"), F.lit(0).cast("long").alias("dau"), (-one).alias("change"),
+                 F.lit(False).alias("in_calendar")),
+    )))
+    days = changes.groupBy("date_day").agg(
+        F.sum("dau").alias("dau"), F.sum("change").alias("change"), F.max("in_calendar").alias("in_calendar"))
     return (
-        days.join(counts, "date_day", "left")
-        .select(
-            "date_day",
-            F.coalesce("dau", F.lit(0)).alias("dau"),
-            F.coalesce("mau", F.lit(0)).alias("mau"),
-        )
-        .withColumn("ratio", F.when(F.col("mau") > 0, F.col("dau") / F.col("mau")))
+        days.withColumn("mau", F.sum("change").over(Window.orderBy("date_day")))
+        .where("in_calendar")
+        .select("date_day", "dau", "mau", F.when(F.col("mau") > 0, F.col("dau") / F.col("mau")).alias("ratio"))
     )
 
 
 def user_status_on_day(snapshot: DataFrame, day: dt.date) -> DataFrame:
     """Per user on one day: accounts in the snapshot, open and active ones."""
-    return (
-        snapshot.where((_day() == F.lit(day)) & F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(
-            F.count_distinct("account_id").alias("accounts"),
-            _distinct_where(_open(), "account_id").alias("open_accounts"),
-            _distinct_where(_active(), "account_id").alias("active_accounts"),
-        )
-    )
+    rows = snapshot.where((_day() == F.lit(day)) & F.col("user_id").isNotNull())
+    return _account_status(rows, "user_id").drop("transactions")
 
 
 def user_daily_status(snapshot: DataFrame) -> DataFrame:
     """Per user and day: accounts, open and active accounts, transactions."""
-    return (
-        snapshot.where(F.col("user_id").isNotNull() & _day().isNotNull())
-        .groupBy("user_id", "date_day")
-        .agg(
-            F.count_distinct("account_id").alias("accounts"),
-            _distinct_where(_open(), "account_id").alias("open_accounts"),
-            _distinct_where(_active(), "account_id").alias("active_accounts"),
-            F.sum("number_of_transactions").alias("transactions"),
-        )
-    )
+    return _account_status(snapshot.where(F.col("user_id").isNotNull() & _day().isNotNull()), "user_id", "date_day")
 
 
 def month_end_account_status(snapshot: DataFrame) -> DataFrame:

@@ -327,6 +327,22 @@ def accounts_daily(snapshot: DataFrame, dim_accounts_df: DataFrame, dim_users_df
     return snapshot.join(types, "account_id", "left").join(firsts, "user_id", "left").select(ACCOUNTS_DAILY_COLUMNS)
 
 
+def reporting_from_stored(staged: Staged, snapshot: DataFrame, dim_accounts_df: DataFrame) -> DataFrame:
+    """``accounts_daily`` from the stored snapshot.
+
+    What it adds is first put together per account and user. The account-days
+    are then joined once, on both ids, so a user with many accounts is spread.
+    """
+    firsts = staged.created.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.min("created_at").alias("user_first_account_created_at"))
+    owners = staged.created.where(F.col("account_id").isNotNull()).select("account_id", "user_id").distinct()
+    types = dim_accounts_df.where(F.col("account_id").isNotNull()).select("account_id", "account_type")
+    added = owners.join(firsts, "user_id", "left").join(types, "account_id").select(
+        F.col("account_id").alias("of_account"), F.col("user_id").alias("of_user"), "account_type", "user_first_account_created_at")
+    same = (F.col("account_id") == F.col("of_account")) & F.col("user_id").eqNullSafe(F.col("of_user"))
+    return snapshot.join(added, same, "left").select(ACCOUNTS_DAILY_COLUMNS)
+
+
 def reporting_snapshot(staged: Staged, options: RunOptions = RunOptions(),
                        partitions: int | None = None) -> DataFrame:
     """``accounts_daily`` computed in the snapshot's own pass.

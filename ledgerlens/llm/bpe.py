@@ -21,7 +21,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
-from ledgerlens.llm.common import small_batches, texts, tokenizer_file
+from ledgerlens.llm.common import release_memory, small_batches, texts, tokenizer_file
 
 #: The split pattern of the byte-level vocabulary: words, numbers and symbols
 #: with their leading space, and white space.
@@ -100,6 +100,7 @@ class ByteBpe:
 @functools.lru_cache(maxsize=2)
 def load_bpe(path: str) -> ByteBpe:
     """The vocabulary at ``path``, loaded once per Python process."""
+    release_memory()
     return ByteBpe(path)
 
 

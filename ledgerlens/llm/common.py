@@ -63,6 +63,13 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text",
             yield batch.slice(start)
 
 
+def release_memory() -> None:
+    """Give back what earlier work in this Python process has freed. Spark uses
+    its Python workers again, and allocators keep freed memory."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def tokenizer_file(path: str | None) -> str:
     """``path``, or the byte-level BPE vocabulary in ``TOKENIZER_DIR``."""
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlens.llm.common import text_bytes, texts
+from ledgerlens.llm.common import release_memory, text_bytes, texts
 
 #: Bytes of a string that counts as repeated, and of an anchor.
 LENGTH, GRAM = 50, 16
@@ -233,6 +233,7 @@ def repeated_spans(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
                         ["part", "block", "bitmap"])
 
     def send_surroundings(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
+        release_memory()
         block = as_block(left)
         at, keys = anchors(block)
         distinct, index, shared = _shared_in_block(block, at, keys)
@@ -256,6 +257,7 @@ def repeated_spans(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
                         ["part", "block", "around", "members"])
 
     def compare(table: pa.Table) -> pa.Table:
+        release_memory()
         shapes = [np.frombuffer(zstandard.decompress(a), np.uint8).reshape(-1, AROUND + 2) for a in table.column("around").to_pylist()]
         members = [_from_planes(m, np.int64).reshape(4, -1) for m in table.column("members").to_pylist()]
         same = _equal_rows(np.concatenate(shapes))
@@ -302,6 +304,7 @@ def remove_repeated_passages(docs: DataFrame, *others: str) -> DataFrame:
     """
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
+        release_memory()
         block = Block(left.column("doc_id").to_pylist(), left.column("text").to_pylist())
         spans = [_from_planes(s, np.int64).reshape(3, -1) for s in right.column("spans").to_pylist()]
         number, start, end = np.concatenate([np.zeros((3, 0), np.int64), *spans], axis=1)

@@ -12,7 +12,9 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerlens.functions import month_start
 from ledgerlens.options import REPORTING_AS_OF, RunOptions
 from ledgerlens.plans import (
     accounts,
@@ -24,6 +26,7 @@ from ledgerlens.plans import (
     marts,
     pipeline,
     quality,
+    retention,
     staging,
     transitions,
 )
@@ -103,6 +106,15 @@ def snapshot_through_as_of(spark: SparkSession, location: str) -> DataFrame:
     return _models(spark, location, include_as_of=True).snapshot
 
 
+def snapshot_partitioned_by_month(spark: SparkSession, location: str) -> DataFrame:
+    """Daily snapshot as a table partitioned by month, for reports on single
+    days or months."""
+    snapshot = _models(spark, location).snapshot.withColumn("month", month_start(F.col("date_day")))
+    # Rebalancing gives each month few files, and large months several tasks.
+    return spark.table(write_table(snapshot.hint("rebalance", "month"), "fct_accounts_snapshot_month", spark,
+                                   partition_by=["month"]))
+
+
 def dim_users(spark: SparkSession, location: str) -> DataFrame:
     """User dimension from the creation log and the latest snapshot rows, as a table."""
     return spark.table(write_table(_models(spark, location).dim_users, "dim_users", spark))
@@ -192,6 +204,21 @@ def dau_mau_ratio(spark: SparkSession, location: str) -> DataFrame:
     return activity.dau_mau_ratio(_models(spark, location).accounts_daily)
 
 
+def user_growth_accounting(spark: SparkSession, location: str) -> DataFrame:
+    """Per month: new, retained, returned and lapsed transacting users."""
+    return activity.user_growth_accounting(_models(spark, location).accounts_daily)
+
+
+def account_survival_curve(spark: SparkSession, location: str) -> DataFrame:
+    """Per account type and age: the share of accounts not closed by then."""
+    return activity.account_survival_curve(_models(spark, location).accounts_daily, LAST_DAY)
+
+
+def unusual_account_activity(spark: SparkSession, location: str) -> DataFrame:
+    """Account-days far from the account's usual number of transactions."""
+    return activity.unusual_account_activity(_models(spark, location, fan_out=False).snapshot)
+
+
 def user_status_on_day(spark: SparkSession, location: str, day: dt.date = STATUS_DAY) -> DataFrame:
     """Per user on one past day: accounts, open and active accounts."""
     return activity.user_status_on_day(_models(spark, location).snapshot, day)
@@ -272,6 +299,11 @@ def account_type_summary(spark: SparkSession, location: str) -> DataFrame:
     return accounts.account_type_summary(_models(spark, location, fan_out=False).dim_accounts)
 
 
+def account_type_summary_reported(spark: SparkSession, location: str) -> DataFrame:
+    """Per account type: the summary over reported totals and their inflation."""
+    return accounts.account_type_summary_reported(_models(spark, location).staged)
+
+
 def approx_transaction_quantiles(spark: SparkSession, location: str) -> DataFrame:
     """Per account type: approximate quantiles of plain lifetime totals."""
     return accounts.approx_transaction_quantiles(_models(spark, location, fan_out=False).dim_accounts)
@@ -374,6 +406,15 @@ def quarantine_invalid_source_rows(spark: SparkSession, location: str, schema: s
     return quarantined
 
 
+RETENTION_START = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+
+
+def purge_expired_users(spark: SparkSession, location: str, schema: str = "retained_accounts") -> DataFrame:
+    """Erase users whose last account closed before the retention period from the
+    raw tables and all models, written to ``schema``; rows erased per table."""
+    return retention.purge(spark, read_sources(spark, location), RETENTION_START, schema, RunOptions(as_of=REPORTING_AS_OF))
+
+
 # -------------------------------------------------------------- incremental
 
 INCREMENTAL_FIRST_AS_OF = dt.date(2024, 12, 1)

@@ -1,21 +1,7 @@
 """Reusable DataFrame operators with column names as arguments."""
 
-from ledgerlens.operators.aggregates import count_entities, first_seen, split_null_key
-from ledgerlens.operators.asof import asof_latest
-from ledgerlens.operators.dedupe import deduplicate, latest_per_key
-from ledgerlens.operators.spine import date_spine, day_range, expand_days
-from ledgerlens.operators.windows import rolling_sum, running_sum
+from ledgerlens.operators.aggregates import split_null_key
+from ledgerlens.operators.dedupe import deduplicate
+from ledgerlens.operators.spine import day_range
 
-__all__ = [
-    "asof_latest",
-    "count_entities",
-    "date_spine",
-    "day_range",
-    "deduplicate",
-    "expand_days",
-    "first_seen",
-    "latest_per_key",
-    "rolling_sum",
-    "running_sum",
-    "split_null_key",
-]
+__all__ = ["day_range", "deduplicate", "split_null_key"]

@@ -1,29 +1,11 @@
-"""Grouped aggregates and a guard for NULL keys."""
+"""A guard for NULL keys."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_seen(df: DataFrame, key: str, ts: str, name: str | None = None) -> DataFrame:
-    """Earliest non-NULL ``ts`` per key (NULL keys form one group)."""
-    return df.groupBy(key).agg(F.min(ts).alias(name or f"first_{ts}"))
-
-
-def count_entities(df: DataFrame, key: str, entity: str,
-                   conditions: Mapping[str, Column] | None = None,
-                   name: str = "entities") -> DataFrame:
-    """Exact distinct count of non-NULL ``entity`` per key, plus one distinct
-    count per named condition (0 when none qualify)."""
-    aggs = [F.count_distinct(F.col(entity)).alias(name)]
-    for out, condition in (conditions or {}).items():
-        aggs.append(F.count_distinct(F.when(condition, F.col(entity))).alias(out))
-    return df.groupBy(key).agg(*aggs)
-
-
 def split_null_key(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split rows by whether ``key`` is NULL.
 

@@ -1,11 +1,10 @@
-"""Deduplication and latest-row selection."""
+"""Deduplication."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def deduplicate(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -15,16 +14,3 @@ def deduplicate(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     are collapsed before the shuffle.
     """
     return df.dropDuplicates(list(keys))
-
-
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Column | str,
-                   tie_breakers: Sequence[Column] = ()) -> DataFrame:
-    """The row with the greatest ``order`` per key; NULL orders as earliest.
-
-    Uses ``row_number`` over a window partitioned by the keys, which Spark plans
-    with a per-partition group limit ahead of the shuffle.
-    """
-    order_col = F.col(order) if isinstance(order, str) else order
-    window = Window.partitionBy(*keys).orderBy(order_col.desc_nulls_last(), *tie_breakers)
-    rank = "__latest_rank"
-    return df.withColumn(rank, F.row_number().over(window)).where(F.col(rank) == 1).drop(rank)

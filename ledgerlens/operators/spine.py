@@ -1,19 +1,13 @@
-"""Calendars: a date spine and per-row day ranges."""
+"""Calendars: per-row day ranges."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def date_spine(spark: SparkSession, start: dt.date, end: dt.date, name: str = "date_day") -> DataFrame:
-    """One row per day from ``start`` up to, not including, ``end``."""
-    days = max((end - start).days, 0)
-    return spark.range(days).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias(name))
-
-
 def day_range(start: Column, floor: dt.date, last_day: dt.date) -> Column:
     """Days from ``start`` (not before ``floor``) through ``last_day`` as an array.
 
@@ -25,13 +19,3 @@ def day_range(start: Column, floor: dt.date, last_day: dt.date) -> Column:
         start.isNotNull() & (start <= F.lit(last_day)),
         F.sequence(first, F.lit(last_day), F.expr("INTERVAL 1 DAY")),
     )
-
-
-def expand_days(df: DataFrame, start_col: str, floor: dt.date, last_day: dt.date,
-                name: str = "date_day") -> DataFrame:
-    """One row per day of each row's range; a row with no day keeps one NULL day.
-
-    The range join of a row to a calendar is expressed as a generator, so no
-    nested-loop join is needed and the output keeps the input's partitioning.
-    """
-    return df.withColumn(name, F.explode_outer(day_range(F.col(start_col), floor, last_day)))

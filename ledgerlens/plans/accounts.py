@@ -57,6 +57,20 @@ def account_type_summary(dim_true: DataFrame) -> DataFrame:
     )
 
 
+def account_type_summary_reported(staged: Staged) -> DataFrame:
+    """Per account type: the summary over reported lifetime totals, with the sum
+    of the plain totals and how many times larger the reported sum is."""
+    total = F.col("total_account_transactions")
+    return marts.dim_accounts_with_true_totals(staged).groupBy("account_type").agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.count_if("is_account_open").alias("open_accounts"),
+        F.count(total).alias("accounts_with_transactions"),
+        F.sum(total).alias("total_transactions"),
+        F.avg(total).alias("mean_transactions"),
+        F.sum("true_total").alias("true_transactions"),
+    ).withColumn("inflation", F.when(F.col("true_transactions") != 0, F.col("total_transactions") / F.col("true_transactions")))
+
+
 def approx_transaction_quantiles(dim_true: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per account type: median, 90th and 99th percentile of the plain
     lifetime totals, from mergeable quantile sketches (rank error at most

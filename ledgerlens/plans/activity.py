@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import month_start, week_start
 
 
-
 def _day():
     return F.col("date_day")
 
@@ -132,6 +131,36 @@ def dau_mau_ratio(accounts_daily: DataFrame, window_days: int = 30) -> DataFrame
     )
 
 
+def user_growth_accounting(accounts_daily: DataFrame) -> DataFrame:
+    """Per month: transacting users, split into new, retained and returned ones,
+    and the users of the month before who lapsed.
+
+    Each active month of a user tells how the user came into it. If the user is
+    not active in the next month, it also adds a lapse there.
+    """
+    # Rows without a transacting user fold into one per month, which keeps the month.
+    user = F.when(_transacting(), F.col("user_id")).alias("user_id")
+    active = accounts_daily.where(_day().isNotNull()).select(month_start(_day()).alias("month"), user).distinct()
+    by_month = Window.partitionBy("user_id").orderBy("month")
+    known, next_month = F.col("user_id").isNotNull(), F.add_months("month", 1)
+    seen = active.withColumns({"previous": F.lag("month").over(by_month), "following": F.lead("month").over(by_month)})
+    came = (F.when(known & F.col("previous").isNull(), "new")
+            .when(known & (F.col("previous") == F.add_months("month", -1)), "retained").when(known, "returned"))
+    lapse = F.when(known & ~F.col("following").eqNullSafe(next_month), "lapsed")
+    changes = seen.select(F.inline(F.array(
+        F.struct("month", came.alias("change"), F.lit(True).alias("in_calendar")),
+        F.struct(next_month.alias("month"), lapse.alias("change"), F.lit(False).alias("in_calendar")),
+    )))
+    new, retained, returned, lapsed = (
+        F.count_if(F.col("change") == change).alias(f"{change}_users") for change in ("new", "retained", "returned", "lapsed"))
+    return (
+        changes.groupBy("month")
+        .agg(F.count_if(F.col("change").isin("new", "retained", "returned")).alias("active_users"),
+             new, retained, returned, lapsed, F.max("in_calendar").alias("in_calendar"))
+        .where("in_calendar").drop("in_calendar")
+    )
+
+
 def user_status_on_day(snapshot: DataFrame, day: dt.date) -> DataFrame:
     """Per user on one day: accounts in the snapshot, open and active ones."""
     rows = snapshot.where((_day() == F.lit(day)) & F.col("user_id").isNotNull())
@@ -309,3 +338,63 @@ def weekly_closure_rate(snapshot: DataFrame, last_day: dt.date) -> DataFrame:
                 F.coalesce("closed_at_end", F.lit(0)).alias("closed_at_end"))
         .withColumn("rate", F.when(F.col("open_at_start") > 0, F.col("closed_at_end") / F.col("open_at_start")))
     )
+
+
+def account_survival_curve(accounts_daily: DataFrame, last_day: dt.date) -> DataFrame:
+    """Per account type and age in days at which accounts close for the first
+    time: accounts still at risk, closures, and the share that outlives this age.
+
+    This is the product-limit estimate: accounts that never closed count as at
+    risk up to their age on ``last_day``.
+    """
+    account = Window.partitionBy("account_id")
+    ages = (
+        accounts_daily.where(F.col("account_id").isNotNull() & _day().isNotNull())
+        .groupBy("account_id", "account_type")
+        .agg(F.min("date_day").alias("first_day"), F.min(F.when(~_open(), _day())).alias("closed_day"))
+        .select("account_type", F.min("first_day").over(account).alias("first_day"),
+                F.min("closed_day").over(account).alias("closed_day"))
+        .withColumn("age_days", F.datediff(F.coalesce("closed_day", F.lit(last_day)), "first_day").cast("long"))
+        .groupBy("account_type", "age_days")
+        .agg(F.count(F.lit(1)).alias("leaving"), F.count("closed_day").alias("closures"))
+    )
+    # From here on there is at most one row for each type and day of age.
+    by_type = Window.partitionBy("account_type")
+    at_risk = F.sum("leaving").over(by_type.orderBy(F.desc("age_days")))
+    staying = 1 - F.col("closures") / F.col("at_risk")
+    return (
+        ages.withColumn("at_risk", at_risk)
+        .withColumn("survival", F.product(staying).over(by_type.orderBy("age_days")))
+        .where("closures > 0")
+        .select("account_type", "age_days", "at_risk", "closures", "survival")
+    )
+
+
+def unusual_account_activity(snapshot: DataFrame, least_score: float = 5.0) -> DataFrame:
+    """Account-days whose transactions depart from what the account usually does.
+
+    ``snapshot`` holds plain daily counts. An account's usual day is the median
+    of its open days. Counts are compared on a square-root scale, on which random
+    counts spread by about one whatever their size; accounts with a wider spread
+    are judged by their own. ``score`` is the distance in such spreads: positive
+    for bursts, negative for days that are too quiet. Days on which the account is
+    closed are judged only if they have transactions. An account without open
+    days is expected to have none.
+    """
+    days = (
+        snapshot.where(F.col("account_id").isNotNull() & _day().isNotNull())
+        .groupBy("account_id", "date_day")
+        .agg(F.max(_open()).alias("open"), F.coalesce(F.max("number_of_transactions"), F.lit(0)).alias("transactions"))
+        .withColumn("level", 2 * F.sqrt(F.greatest("transactions", F.lit(0)) + F.lit(0.375)))
+    )
+    account, open_level = Window.partitionBy("account_id"), F.when(F.col("open"), F.col("level"))
+    usual = F.coalesce(F.median(open_level).over(account), F.lit(2 * 0.375**0.5))
+    spread = F.greatest(F.lit(1.0), F.stddev_pop(open_level).over(account))
+    return (
+        days.withColumns({"usual": usual, "spread": spread})
+        .where(F.col("open") | (F.col("transactions") > 0))
+        .withColumn("score", (F.col("level") - F.col("usual")) / F.col("spread"))
+        .where(F.abs("score") >= least_score)
+        .select("account_id", "date_day", F.col("open").alias("is_account_open"), "transactions",
+                F.greatest(F.lit(0.0), F.col("usual") ** 2 / 4 - 0.375).alias("usual_transactions"), "score")
+    )

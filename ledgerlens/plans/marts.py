@@ -125,10 +125,12 @@ def dim_accounts(staged: Staged, options: RunOptions = RunOptions()) -> DataFram
 
 
 def dim_accounts_with_true_totals(staged: Staged) -> DataFrame:
-    """Dimension keys with the reported total and ``true_total``, the plain sum."""
+    """Dimension keys and open flag with the reported total and ``true_total``, the
+    plain sum."""
     return _dim_account_rows(staged).select(
         "account_id", "user_id", "account_type", F.col("created_at").alias("account_created_at"),
-        _reported_total().alias("total_account_transactions"), "true_total")
+        _reported_total().alias("total_account_transactions"), "true_total",
+        is_open(F.col("account_last_closed_at"), F.col("account_last_reopened_at")).alias("is_account_open"))
 
 
 # ------------------------------------------------------------------- snapshot

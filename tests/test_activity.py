@@ -78,6 +78,38 @@ def test_first_transaction_and_month_cohorts(account_days):
         (d("01-01"), 0, 2, 1, 0.5), (d("01-01"), 1, 2, 1, 0.5), (d("01-01"), 2, 2, 1, 0.5)]
 
 
+def test_users_are_new_stay_return_and_lapse(spark, account_days):
+    assert rows(activity.user_growth_accounting(account_days), "month") == [
+        (d("01-01"), 2, 2, 0, 0, 0), (d("02-01"), 1, 0, 1, 0, 1), (d("03-01"), 1, 0, 0, 1, 1)]
+
+
+def test_survival_counts_open_accounts_as_long_as_observed(spark):
+    # Made-up accounts: a closes at age 1 and reopens, b at age 3, c stays open (age 2
+    # on the last day) and has two types, e closes on its first day.
+    days = spark.createDataFrame([
+        ("x", "a", d("01-01"), True), ("x", "a", d("01-02"), False), ("x", "a", d("01-03"), True),
+        ("x", "b", d("01-01"), True), ("x", "b", d("01-04"), False), ("x", "b", d("01-04"), False),
+        ("x", "c", d("01-02"), True), ("y", "c", d("01-03"), True), ("y", "e", d("01-04"), False),
+        ("y", None, d("01-01"), False), ("y", "f", None, False),
+    ], "account_type string, account_id string, date_day date, is_account_open boolean")
+    found = rows(activity.account_survival_curve(days, d("01-04")), "account_type", "age_days")
+    assert [r[:4] for r in found] == [("x", 1, 3, 1), ("x", 3, 1, 1), ("y", 0, 2, 1)]
+    assert [r[4] for r in found] == pytest.approx([2 / 3, 0, 1 / 2])
+
+
+def test_unusual_days_are_bursts_gaps_and_activity_after_closure(spark):
+    # Made-up accounts: a steady one with a burst and a gap, a quiet one, a closed one.
+    first = d("01-01")
+    counts = [("steady", i, {20: 400, 30: None}.get(i, 48 + i % 5), True) for i in range(60)]
+    counts += [("quiet", i, i % 2, True) for i in range(60)]
+    counts += [("closed", i, 30 if i == 7 else None, False) for i in range(60)]
+    days = spark.createDataFrame([(a, first + dt.timedelta(i), n, o) for a, i, n, o in counts],
+                                 "account_id string, date_day date, number_of_transactions long, is_account_open boolean")
+    found = rows(activity.unusual_account_activity(days, 3.0), "account_id", "date_day")
+    assert [(r[0], (r[1] - first).days, r[5] > 0) for r in found] == [
+        ("closed", 7, True), ("steady", 20, True), ("steady", 30, False)]
+
+
 @pytest.mark.parametrize("extra_owner", [False, True])
 def test_reporting_table_from_the_stored_snapshot(spark, extra_owner):
     raw = golden_sources(spark)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.common import read_table, stored
 from ledgerlens.llm.exact_dedup import exact_duplicates
-from ledgerlens.llm.language_id import UNDETERMINED, identify_languages, train_language_model
+from ledgerlens.llm.language_id import in_some_language, train_language_model
 from ledgerlens.llm.ngram_join import near_duplicates
 from ledgerlens.llm.packing import pack, token_pieces
 from ledgerlens.llm.suffix_dedup import remove_repeated_passages, whole_characters
@@ -23,10 +23,10 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language: those that are null or have no letter."""
+    """Drop documents in no language: those that are null or have no letter. No
+    document needs a label for that."""
     ship_package(spark)
-    found = identify_languages(docs, train_language_model(docs))
-    return _without(docs, found.where(F.col("lang_pred") == UNDETERMINED))
+    return in_some_language(docs.where("doc_id is not null"), train_language_model(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -33,6 +33,10 @@ STEPS, STEP_PIECES, STEP_SIZE = 240, 160, 0.03
 UNDETERMINED = "und"
 
 
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
@@ -167,7 +171,7 @@ class ByteLanguageModel:
         ends = np.cumsum([len(c) for c, _ in cut])
         found = []
         for text, data, start, end in zip(documents, encoded, [0, *ends[:-1]], ends):
-            if any(map(str.isalpha, text)):
+            if has_letter(text):
                 mean = (totals[end] - totals[start]) / len(data)
                 best = int(mean.argmax())
                 found.append((self.languages[best], float(np.clip(mean[best], 0, 1))))
@@ -218,3 +222,16 @@ def identify_languages(docs: DataFrame, model: ByteLanguageModel | None) -> Data
                                    pa.array([f[1] for f in found], pa.float64())], ["doc_id", "lang_pred", "score"])
 
     return texts(docs).mapInArrow(predict, "doc_id long, lang_pred string, score double")
+
+
+def in_some_language(docs: DataFrame, model: ByteLanguageModel | None) -> DataFrame:
+    """The rows of ``docs`` whose text the model gives a language. Without a model,
+    those whose text has a letter."""
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, limit=1 << 20):
+            documents = [text or "" for text in batch.column("text").to_pylist()]
+            kept = [language != UNDETERMINED for language, _ in model.predict(documents)] if model else list(map(has_letter, documents))
+            yield batch.filter(pa.array(kept, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -20,6 +20,12 @@ def test_stages(spark, tmp_path):
     assert {r.doc_id for r in packed.collect()} == kept[4]
 
 
+def test_documents_without_labels_stay(spark, tmp_path):
+    rows = [(1, "some words", None), (2, "12 34", None), (3, None, None), (4, "é", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()} == {1, 4}
+
+
 def test_empty_table(spark, no_docs, tmp_path):
     no_docs.selectExpr("doc_id", "text", "'' lang", "'' source", "0L n_chars").write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -17,6 +17,9 @@ from ledgerlens.llm.packing import pack, token_pieces
 from ledgerlens.llm.suffix_dedup import remove_repeated_passages, whole_characters
 from ledgerlens.session import ship_package
 
+#: Pieces that are ranked together, about. With its tokens, one has up to 8 KB.
+RANKED_PIECES = 50_000
+
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.where("doc_id is not null").join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
@@ -51,9 +54,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every document's pieces in sequences of 2048 tokens."""
+    """The tokens of every document's pieces, and their place in sequences of 2048
+    tokens. A sequence's pieces follow each other in one partition."""
     ship_package(spark)
-    return pack(token_pieces(docs).drop("ids"))
+    packed = pack(token_pieces(docs), ranked_rows=RANKED_PIECES)
+    return packed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
 
 
 STAGES = [

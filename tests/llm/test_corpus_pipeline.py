@@ -1,4 +1,8 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from ledgerlens.llm.bpe import load_bpe
+from ledgerlens.llm.common import tokenizer_file
 from tests.llm.cases import documents
 
 
@@ -26,6 +30,20 @@ def test_documents_without_labels_stay(spark, tmp_path):
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()} == {1, 4}
 
 
+def test_sequences_hold_the_tokens_of_the_documents(spark, docs, document_rows, tmp_path):
+    bpe = load_bpe(tokenizer_file(None))
+    packed = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)).withColumn("part", F.spark_partition_id()).collect()
+    sequences, found = {}, {}
+    for row in packed:
+        part, ids = sequences.setdefault(row.sequence_id, (row.part, bytearray()))
+        assert (part, len(ids)) == (row.part, 4 * row.offset)
+        ids += row.ids
+    for row in sorted(packed, key=lambda row: row.piece):
+        ids = sequences[row.sequence_id][1][4 * row.offset:4 * (row.offset + row.length)]
+        found[row.doc_id] = found.get(row.doc_id, b"") + ids
+    assert {i: bpe.decode(bytes(ids[:-4])) for i, ids in found.items()} == {i: text or "" for i, text in document_rows}
+
+
 def test_empty_table(spark, no_docs, tmp_path):
     no_docs.selectExpr("doc_id", "text", "'' lang", "'' source", "0L n_chars").write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

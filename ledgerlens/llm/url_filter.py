@@ -6,6 +6,10 @@ as a host vouches for what it links to; distrust starts at hosts whose pages are
 blocked and follows links backwards, as a host answers for what it links to.
 Both are personalised PageRanks. A host's pages without a rule are blocked if it
 has more distrust than trust and enough of it.
+
+Distrust is divided among all hosts that link to a target, so little of it comes
+from a target that many link to. Hosts therefore also answer for the share of their
+links that lead to blocked hosts, however many others link there.
 """
 
 from __future__ import annotations
@@ -23,7 +27,8 @@ from ledgerlens.llm.common import stored
 DAMPING, ERROR = 0.5, 1e-3
 
 #: A host is blocked from the distrust on that it starts with if this share of
-#: its pages is blocked.
+#: its pages is blocked, and for its links if more than this share of the other
+#: sites it links to is blocked.
 BLOCKED_SHARE = 0.5
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -82,6 +87,16 @@ def host_scores(hosts: DataFrame, links: DataFrame) -> DataFrame:
     return scores.groupBy("host").agg(*(F.sum(F.when(F.col("kind") == k, F.col("score")).otherwise(0.0)).alias(k) for k in ("trust", "distrust")))
 
 
+def blocked_link_shares(hosts: DataFrame, links: DataFrame) -> DataFrame:
+    """``(host, blocked_links)``: which share of the hosts that each host links to
+    has at least ``BLOCKED_SHARE`` of its pages blocked. ``hosts`` is as for
+    ``host_scores``. Links between a host and a domain above it do not count."""
+    source, target = (F.concat(F.lit("."), F.col(c)) for c in ("source", "target"))
+    blocked = hosts.where(F.col("distrust") >= BLOCKED_SHARE).select(F.col("host").alias("target"), F.lit(1.0).alias("blocked"))
+    return (links.where(~source.endswith(target) & ~target.endswith(source)).join(blocked, "target", "left")
+            .groupBy(F.col("source").alias("host")).agg(F.avg(F.coalesce("blocked", F.lit(0.0))).alias("blocked_links")))
+
+
 def judge_urls(pages: DataFrame, rules: Rules) -> DataFrame:
     """``(page_id, host, path, rule, verdict)`` for every page with an id. ``rule``
     is null where none fits; such pages are allowed unless their host is
@@ -92,7 +107,10 @@ def judge_urls(pages: DataFrame, rules: Rules) -> DataFrame:
     judged = rows.withColumns({"rule": rule, "verdict": verdict})
     share = {name: F.avg(F.when(F.col("verdict") == v, 1.0).otherwise(0.0)) for name, v in (("trust", "allow"), ("distrust", "block"))}
     hosts = judged.where("host <> ''").groupBy("host").agg(*(value.alias(name) for name, value in share.items()))
-    distrusted = host_scores(hosts, host_links(rows)).where(
-        (F.col("distrust") > F.col("trust")) & (F.col("distrust") >= BLOCKED_SHARE * (1 - DAMPING))).select("host", F.lit("block").alias("by_host"))
+    hosts, links = stored(hosts, "url-hosts"), stored(host_links(rows), "url-links")
+    by_score = (F.col("distrust") > F.col("trust")) & (F.col("distrust") >= BLOCKED_SHARE * (1 - DAMPING))
+    by_links = (F.col("blocked_links") > BLOCKED_SHARE) & (DAMPING * F.col("blocked_links") > F.col("trust"))
+    distrusted = (host_scores(hosts, links).join(blocked_link_shares(hosts, links), "host", "left")
+                  .where(by_score | by_links).select("host", F.lit("block").alias("by_host")))
     return judged.drop("html").join(distrusted, "host", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", "by_host", F.lit("allow")).alias("verdict"))

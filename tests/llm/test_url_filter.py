@@ -23,10 +23,18 @@ def test_hosts_answer_for_what_they_link_to(spark):
     pages = [(1, "http://bad.net/es/1", ""), (2, "http://bad.net/es/2", ""), (3, "http://farm.org/", link), (4, "http://good.org/", ""),
              (5, "http://bad.net/en/", ""), (6, "http://c.com/", '<a href="//good.org/">' + link)]
     found = judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), RULES)
-    assert {r.page_id: r.verdict for r in found.collect()} == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "block", 6: "allow"}
+    assert {r.page_id: r.verdict for r in found.collect()} == {1: "block", 2: "block", 3: "block", 4: "allow", 5: "block", 6: "allow"}
     assert judge_urls(found.limit(0).selectExpr("page_id", "host url", "path html"), RULES).count() == 0
 
 
+def test_links_to_a_well_known_blocked_host_count_in_full(spark):
+    bad, good = '<a href="http://www.bad.net/es/">x</a>', '<a href="http://good.org/">x</a><a href="http://fine.org/">x</a>'
+    pages = [(0, "http://www.bad.net/es/1", ""), (1, "http://good.org/", ""), (2, "http://fine.org/", good), (3, "http://news.org/", good + bad),
+             (4, "http://www.farm.org/", bad), *((i, f"http://farm{i}.org/", bad) for i in range(5, 40))]
+    found = judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), RULES)
+    assert {r.page_id for r in found.collect() if r.verdict == "allow"} == {1, 2, 3}
+
+
 def test_scores_match_a_dense_iteration(spark):
     links = [("a", "b"), ("b", "c"), ("c", "a"), ("a", "c"), ("d", "a")]
     hosts = {"a": (1.0, 0.0), "c": (0.0, 0.5), "d": (0.0, 0.0)}

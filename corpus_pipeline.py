@@ -21,8 +21,18 @@ from ledgerlens.session import ship_package
 RANKED_PIECES = 50_000
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.where("doc_id is not null").join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number ``row`` for each row, since rows can share an id."""
+    return stored(docs.where("doc_id is not null").withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _first_of_each(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The row with the smallest id of each class in ``classes (row, class)``; of
+    rows that share this id, one chosen by its text. ``docs`` are numbered."""
+    place = docs.select("row", F.struct("doc_id", F.xxhash64("text").alias("text"), "row").alias("place"))
+    first = classes.join(place, "row").groupBy("class").agg(F.min("place").alias("first")).select("first.row")
+    dropped = docs.select("row").join(first, "row", "left_anti")
+    return docs.join(dropped, "row", "left_anti").drop("row")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,15 +43,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first of the documents that are equal but for white space."""
+    """Keep the first of the documents that are equal but for white space, and one
+    of the rows that repeat it."""
     ship_package(spark)
-    return _without(docs, exact_duplicates(docs).where("not kept"))
+    rows = _numbered(docs)
+    found = exact_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
+    return _first_of_each(rows, found.select(F.col("doc_id").alias("row"), F.col("keep_id").alias("class")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each class of near copies."""
     ship_package(spark)
-    return _without(docs, near_duplicates(docs).where("doc_id <> class_id"))
+    rows = _numbered(docs)
+    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
+    return _first_of_each(rows, found.select(F.col("doc_id").alias("row"), F.col("class_id").alias("class")))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

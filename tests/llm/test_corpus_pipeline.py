@@ -30,6 +30,16 @@ def test_documents_without_labels_stay(spark, tmp_path):
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()} == {1, 4}
 
 
+def test_rows_that_share_an_id(spark, tmp_path):
+    long = " ".join(f"word{i}" for i in range(100))
+    rows = [(7, "one text"), (7, "one text"), (3, "first"), (9, "first"), (9, "a text of its own"), (5, long), (8, long + " more"), (8, "another text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    once = corpus_pipeline.drop_exact_copies(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, once.collect())) == sorted({*rows} - {(9, "first")})
+    kept = corpus_pipeline.drop_near_copies(spark, once, str(tmp_path))
+    assert sorted(map(tuple, kept.collect())) == sorted({*rows} - {(9, "first"), (8, long + " more")})
+
+
 def test_sequences_hold_the_tokens_of_the_documents(spark, docs, document_rows, tmp_path):
     bpe = load_bpe(tokenizer_file(None))
     packed = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)).withColumn("part", F.spark_partition_id()).collect()

@@ -36,8 +36,8 @@ def _first_of_each(docs: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language: those that are null or have no letter. No
-    document needs a label for that."""
+    """Drop documents in no language: those that are null or have no letter, and,
+    where labels let a model learn, those unlike all its languages."""
     ship_package(spark)
     return in_some_language(docs.where("doc_id is not null"), train_language_model(docs))
 

@@ -32,6 +32,12 @@ STEPS, STEP_PIECES, STEP_SIZE = 240, 160, 0.03
 
 UNDETERMINED = "und"
 
+#: Texts that score less are in no language the model knows. With four languages, the
+#: least score among 51,282 labelled documents, nearly all held out of training, was
+#: 0.367, and 0.25 would be chance. Encoded data scores less; a text in an unknown
+#: language can score more, and stays.
+LEAST_SCORE = 0.35
+
 
 def has_letter(text: str) -> bool:
     return any(map(str.isalpha, text))
@@ -225,13 +231,13 @@ def identify_languages(docs: DataFrame, model: ByteLanguageModel | None) -> Data
 
 
 def in_some_language(docs: DataFrame, model: ByteLanguageModel | None) -> DataFrame:
-    """The rows of ``docs`` whose text the model gives a language. Without a model,
-    those whose text has a letter."""
+    """The rows of ``docs`` whose text the model gives a language, with a score of at
+    least ``LEAST_SCORE``. Without a model, those whose text has a letter."""
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, limit=1 << 20):
             documents = [text or "" for text in batch.column("text").to_pylist()]
-            kept = [language != UNDETERMINED for language, _ in model.predict(documents)] if model else list(map(has_letter, documents))
+            kept = [score >= LEAST_SCORE for _, score in model.predict(documents)] if model else list(map(has_letter, documents))
             yield batch.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from ledgerlens.llm import language_id
-from ledgerlens.llm.language_id import ByteLanguageModel, identify_languages, train_language_model
+from ledgerlens.llm.language_id import ByteLanguageModel, identify_languages, in_some_language, train_language_model
 from tests.llm.cases import ODD_TEXTS
 
 
@@ -48,6 +48,15 @@ def test_held_out_accuracy(spark):
         assert 0 <= found[i].score <= 1
 
 
+def test_texts_unlike_all_languages_go(docs, document_rows):
+    model = ByteLanguageModel(["a", "b", "c", "d"])
+    for weights in model.weights.values():
+        weights[:] = 0
+    assert in_some_language(docs, model).count() == 0
+    model.weights["bias"][1] = 2
+    assert {r.doc_id for r in in_some_language(docs, model).collect()} == {i for i, text in document_rows if any(map(str.isalpha, text or ""))}
+
+
 def test_nothing_to_learn_from(spark, docs, no_docs):
     unlabelled = docs.selectExpr("doc_id", "text", "cast(null as string) lang")
     assert train_language_model(unlabelled) is None

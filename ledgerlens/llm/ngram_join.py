@@ -14,6 +14,7 @@ size. Only counts of links and one link per document and block leave a task.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterable, Iterator
 
@@ -101,8 +102,19 @@ def paths(sketches: np.ndarray, runs: int) -> np.ndarray:
     return np.stack(steps, axis=2).view(np.int64)
 
 
+def expected_recall(threshold: float, runs: int) -> float:
+    """Chance that some run keeps a pair right at the threshold together. All runs
+    draw from one sketch, so it is the mean over the counts of equal hashes there."""
+    missed = (math.comb(SKETCH, equal) * threshold**equal * (1 - threshold)**(SKETCH - equal) * (1 - (equal / SKETCH)**DEPTH)**runs
+              for equal in range(SKETCH + 1))
+    return 1 - sum(missed)
+
+
 def runs_for(threshold: float, recall: float = RECALL) -> int:
-    return math.ceil(math.log(1 - recall) / math.log(1 - threshold**DEPTH))
+    """The least number of runs that reaches ``recall``."""
+    if (1 - threshold)**SKETCH >= 1 - recall:
+        raise ValueError(f"sketches of {SKETCH} hashes are too small for a threshold of {threshold}")
+    return next(runs for runs in itertools.count(1) if expected_recall(threshold, runs) >= recall)
 
 
 def _candidates(buckets: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:

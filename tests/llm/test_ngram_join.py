@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from ledgerlens.llm import ngram_join
@@ -43,6 +44,15 @@ def test_same_classes_and_links_as_comparing_all_pairs(spark, rows, monkeypatch,
     assert len({c for c, _, _ in expected.values()}) < len(rows) - 50
 
 
+def test_runs_find_pairs_at_the_threshold():
+    rng = np.random.default_rng(1)
+    first, other = rng.integers(0, 2**32, (2, 40_000, ngram_join.SKETCH), np.uint32)
+    second = np.where(rng.random(first.shape) < 0.8, first, other)
+    runs = ngram_join.runs_for(0.8)
+    together = (ngram_join.paths(first, runs)[:, :, -1] == ngram_join.paths(second, runs)[:, :, -1]).any(axis=1)
+    assert together.mean() > ngram_join.RECALL - 0.001
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(50, 60), (70, 60), (80, 80)]
     found = components(spark.createDataFrame(edges, "a long, b long")).collect()

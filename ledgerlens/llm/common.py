@@ -37,7 +37,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def texts(docs: DataFrame, *others: str) -> DataFrame:
     """``(doc_id, text)`` and ``others`` of every row with an id; a null text is
-    empty."""
+    empty. Ready for Python operators."""
+    ship_package(docs.sparkSession)
     return docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), *others)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
-    bpe, exact_dedup, language_id, line_dedup, ngram_join, packing, suffix_dedup, url_filter, vector_search, warc,
+    bpe, exact_dedup, language_id, line_dedup, ngram_join, packing, quality_rules, suffix_dedup, url_filter, vector_search, warc,
 )
 from ledgerlens.llm.common import read_table
 from ledgerlens.session import scratch_path
@@ -80,3 +80,14 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies that each document is in, and its links there."""
     return ngram_join.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of each document, learned from the table ``labels`` but for a fifth
+    of it. From a score of 0.3 on, a document counts as good."""
+    statistics = quality_rules.with_statistics(read_table(spark, folder, "documents"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    ensemble = quality_rules.learn_rules(statistics.join(labels, "doc_id"))
+    scored = statistics.select("doc_id", held_out.alias("held_out"), ensemble.score().alias("score"))
+    return scored.withColumn("predicted", F.when(F.col("score") >= 0.3, 1).otherwise(0))

@@ -26,6 +26,7 @@ from ledgerlens.plans import (
     marts,
     pipeline,
     quality,
+    repaired,
     retention,
     staging,
     transitions,
@@ -33,6 +34,7 @@ from ledgerlens.plans import (
 from ledgerlens.plans.models import ModelSet
 from ledgerlens.session import scratch_path
 from ledgerlens.sources import publish_view, read_sources, read_table, write_table
+from ledgerlens.sources.versions import PublishedModels
 from ledgerlens.streaming import jobs as stream_jobs
 
 
@@ -406,6 +408,27 @@ def quarantine_invalid_source_rows(spark: SparkSession, location: str, schema: s
     return quarantined
 
 
+def build_repaired_models(spark: SparkSession, location: str, schema: str = "repaired_accounts") -> DataFrame:
+    """Repair the raw rows, build all models from them and publish these in
+    ``schema`` if every data check passes; returns the reporting table."""
+    models = PublishedModels(spark, schema)
+    repaired.build(_models(spark, location).staged, RunOptions(as_of=REPORTING_AS_OF), models)
+    return spark.table(models.name("accounts_daily"))
+
+
+MONTHLY_RUNS = (dt.date(2024, 11, 1), dt.date(2024, 12, 1), REPORTING_AS_OF)
+
+
+def roll_back_models(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame:
+    """Publish the repaired models for three run dates, each as a version, withdraw
+    the last one and return the version log. ``schema`` is a new one if not given."""
+    models = PublishedModels(spark, schema or f"model_versions_{uuid.uuid4().hex}")
+    staged = _models(spark, location).staged
+    versions = [repaired.build(staged, RunOptions(as_of=as_of), models) for as_of in MONTHLY_RUNS]
+    models.withdraw(versions[-1])
+    return models.versions().where(F.col("model").isin(*repaired.MARTS))
+
+
 RETENTION_START = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 
 

@@ -3,10 +3,12 @@
 A merge can only join two bytes that stand side by side inside some token of
 the vocabulary. Where two neighbouring bytes never do, every encoding has a
 boundary, so the text can be cut there and its fragments encoded on their own.
-The cuts used are those between the last byte of a visible character and white
-space: the vocabulary has no token with such a pair (this is checked when it is
-loaded), and the vocabulary's split pattern never looks back across one. Fragments are
-mostly single words, so each distinct one is encoded once and then looked up.
+In a whole text, the cuts used are those between the last byte of a visible
+character and white space: the vocabulary has no token with such a pair (this is
+checked when it is loaded), and its split pattern never looks back across one.
+The pattern also ends a piece before the last white space of a run. Such pieces
+of white space alone are cut at every pair of bytes that no token holds. Fragments
+are mostly single words, so each distinct one is encoded once and then looked up.
 """
 
 from __future__ import annotations
@@ -30,10 +32,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: White space and the rest, as the split pattern tells them apart: the
 #: separators 1C to 1F, white space to Python, are symbols there.
 SPACE, VISIBLE = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-FRAGMENT = re.compile(f"{SPACE}*{VISIBLE}+|{SPACE}+")
+FRAGMENT = re.compile(f"{SPACE}+(?!{VISIBLE})|{SPACE}?{VISIBLE}+")
+VISIBLE_PART = re.compile(VISIBLE)
 
-#: Encoded fragments that a Python worker remembers; it starts anew when full.
-CACHE_SIZE = 400_000
+#: Encoded fragments that a Python worker remembers, of less than 100 characters
+#: each and some 200 bytes with their ids; it starts anew when full.
+CACHE_SIZE = 150_000
 
 
 def _byte_characters() -> dict[str, int]:
@@ -70,11 +74,23 @@ class ByteBpe:
         crossing = re.compile(VISIBLE + SPACE)
         self.can_cut = not any(crossing.search(token.decode("utf-8", errors="replace")) for token in ranks)
         self.cache: dict[str, bytes] = {}
+        pairs = {token[i:i + 2] for token in ranks for i in range(len(token) - 1)}
+        self.joined = np.zeros((256, 256), bool)
+        self.joined[tuple(np.frombuffer(b"".join(pairs), np.uint8).reshape(-1, 2).T)] = True
+
+    def _encode_white_space(self, piece: str) -> list[int]:
+        """The ids of a piece of white space, without the split pattern, which
+        overflows on long ones."""
+        data = piece.encode()
+        codes = np.frombuffer(data, np.uint8)
+        cuts = [0, *(np.flatnonzero(~self.joined[codes[:-1], codes[1:]]) + 1).tolist(), len(data)]
+        return [i for a, b in zip(cuts, cuts[1:]) for i in self.core._encode_single_piece(data[a:b])]
 
     def _encode_new(self, fragment: str) -> bytes:
         if len(self.cache) >= CACHE_SIZE:
             self.cache.clear()
-        ids = np.array(self.core.encode_ordinary(fragment), "<u4").tobytes()
+        encode = self.core.encode_ordinary if VISIBLE_PART.search(fragment) else self._encode_white_space
+        ids = np.array(encode(fragment), "<u4").tobytes()
         if len(fragment) < 100:
             self.cache[fragment] = ids
         return ids

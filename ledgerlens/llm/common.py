@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import uuid
 from collections.abc import Iterable, Iterator
@@ -62,6 +63,7 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text",
             total += size or 0
         if start < len(sizes):
             yield batch.slice(start)
+    release_memory()
 
 
 def release_memory() -> None:
@@ -69,6 +71,9 @@ def release_memory() -> None:
     its Python workers again, and allocators keep freed memory."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def tokenizer_file(path: str | None) -> str:

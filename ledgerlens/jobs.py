@@ -33,9 +33,10 @@ from ledgerlens.plans import (
 )
 from ledgerlens.plans.models import ModelSet
 from ledgerlens.session import scratch_path
-from ledgerlens.sources import publish_view, read_sources, read_table, write_table
+from ledgerlens.sources import location_tag, publish_view, read_sources, read_table, write_table
 from ledgerlens.sources.versions import PublishedModels
 from ledgerlens.streaming import jobs as stream_jobs
+from ledgerlens.streaming.early_events import early_events
 
 
 def _models(spark: SparkSession, location: str, as_of: dt.date = REPORTING_AS_OF, **options) -> ModelSet:
@@ -445,9 +446,11 @@ UPSERT_CUTOFF = dt.date(2024, 7, 1)
 
 
 def snapshot_incremental_append(spark: SparkSession, location: str, schema: str | None = None,
-                                table: str = "fct_accounts_snapshot_day_incremental") -> DataFrame:
-    """Store the snapshot as of 2024-12-01, then append the days up to 2025-01-01."""
+                                table: str | None = None) -> DataFrame:
+    """Store the snapshot as of 2024-12-01, then append the days up to 2025-01-01.
+    Each location has a table of its own if no name is given."""
     raw = read_sources(spark, location)
+    table = table or f"fct_accounts_snapshot_day_{location_tag(location)}"
     incremental.append_snapshot(raw, table, RunOptions(as_of=INCREMENTAL_FIRST_AS_OF), schema)
     return incremental.append_snapshot(raw, table, RunOptions(as_of=REPORTING_AS_OF), schema)
 
@@ -467,27 +470,33 @@ def dim_accounts_upsert(spark: SparkSession, location: str, schema: str | None =
 
 def stream_transactions_daily_totals(spark: SparkSession, location: str) -> DataFrame:
     """Streaming daily totals of the transaction feed."""
-    return stream_jobs.transactions_daily_totals(spark, location)
+    return stream_jobs.transactions_daily_totals(spark, location, prefix=f"stream_tx_totals_{location_tag(location)}")
 
 
 def stream_account_open_status(spark: SparkSession, location: str) -> DataFrame:
     """Streaming open status per account from closures and reopenings."""
-    return stream_jobs.account_open_status(spark, location)
+    return stream_jobs.account_open_status(spark, location, prefix=f"stream_open_status_{location_tag(location)}")
 
 
 def stream_dim_accounts_upsert(spark: SparkSession, location: str) -> DataFrame:
     """Account dimension upserted while the four feeds stream in."""
-    return stream_jobs.dim_accounts_upsert(spark, location, as_of=REPORTING_AS_OF)
+    return stream_jobs.dim_accounts_upsert(spark, location, as_of=REPORTING_AS_OF, prefix=f"stream_dim_accounts_{location_tag(location)}")
 
 
 def stream_snapshot_update(spark: SparkSession, location: str) -> DataFrame:
     """Daily snapshot revised while the four feeds stream in."""
-    return stream_jobs.snapshot_update(spark, location, REPORTING_AS_OF)
+    return stream_jobs.snapshot_update(spark, location, REPORTING_AS_OF, prefix=f"stream_snapshot_{location_tag(location)}")
 
 
 def stream_quarantine_sink(spark: SparkSession, location: str) -> DataFrame:
     """Streaming validation with a quarantine and staged valid rows."""
-    return stream_jobs.quarantine_sink(spark, location)
+    return stream_jobs.quarantine_sink(spark, location, prefix=f"stream_quarantine_{location_tag(location)}")
+
+
+def stream_events_before_creation(spark: SparkSession, location: str) -> DataFrame:
+    """Streaming audit of early events; findings are withdrawn when a creation row
+    with an earlier time arrives."""
+    return early_events(spark, location, f"stream_early_events_{location_tag(location)}")
 
 
 # --------------------------------------------------------------- learning

@@ -8,6 +8,7 @@ is accepted.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from dataclasses import dataclass
 
@@ -28,6 +29,11 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(location, f"{name}.parquet"))
 
 
+def location_tag(location: str) -> str:
+    """A short name for a location, for tables that belong to it alone."""
+    return hashlib.md5(location.rstrip("/").encode()).hexdigest()[:10]
+
+
 @dataclass(frozen=True)
 class RawSources:
     """The four raw tables, as delivered."""

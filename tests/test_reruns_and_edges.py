@@ -6,8 +6,10 @@ import pytest
 
 from ledgerlens import jobs
 from ledgerlens.options import RunOptions
-from ledgerlens.plans import activity, incremental, lifecycle, transitions
-from ledgerlens.sources import RawSources, write_table
+from ledgerlens.plans import activity, incremental, lifecycle, marts, transitions
+from ledgerlens.plans.staging import stage
+from ledgerlens.sources import RawSources, read_sources, write_table
+from tests.cases import rows
 
 CREATED = "account_id_hashed string, user_id_hashed string, account_type string, created_ts timestamp"
 
@@ -66,3 +68,13 @@ def test_stationary_distribution_of_random_chains(spark):
         found = {r.state: r.probability for r in transitions.stationary_distribution(spark, rates).collect()}
         p = np.array([found[s] for s in transitions.STATES])
         assert p == pytest.approx(p @ (counts / counts.sum(axis=1, keepdims=True)), abs=1e-9) and p.sum() == pytest.approx(1)
+
+
+def test_jobs_that_continue_keep_each_location_apart(spark, data_root):
+    """A second location, here with fewer rows, must not get the first one's results."""
+    for folder in ("odd", "sf0.001"):
+        location = os.path.join(data_root, folder)
+        status = rows(jobs.stream_account_open_status(spark, location))
+        latest = marts.account_event_summary(stage(read_sources(spark, location))).where("n_closures + n_reopenings > 0")
+        assert [r[:3] for r in status] == rows(latest.select("account_id", "account_last_closed_at", "account_last_reopened_at"))
+    assert jobs.snapshot_incremental_append(spark, location).count() == 30261

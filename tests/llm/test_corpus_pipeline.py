@@ -24,6 +24,16 @@ def test_stages(spark, tmp_path):
     assert {r.doc_id for r in packed.collect()} == kept[4]
 
 
+def test_further_columns_pass_through_whatever_their_names(spark, tmp_path):
+    names = ["row", "kept", "block", "n_bytes", "class", "first", "place"]
+    docs = spark.createDataFrame([(i, f"Text number {i}.", "en", 14, *[f"{name} {i}" for name in names]) for i in range(5)],
+                                 ["doc_id", "text", "lang", "n_chars", *names])
+    before = sorted(map(tuple, docs.collect()))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path)).checkpoint()
+        assert docs.columns[4:] == names and sorted(map(tuple, docs.collect())) == before
+
+
 def test_documents_without_labels_stay(spark, tmp_path):
     rows = [(1, "some words", None), (2, "12 34", None), (3, None, None), (4, "é", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")

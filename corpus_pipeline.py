@@ -6,6 +6,9 @@ the columns of ``documents``. Documents without an id are left out.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,22 @@ from ledgerlens.session import ship_package
 RANKED_PIECES = 50_000
 
 
+#: Columns that the stages use; others only pass through them.
+KNOWN_COLUMNS = ("doc_id", "text", "lang", "n_chars")
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _keeping_columns(stage: Stage) -> Stage:
+    """``stage`` for documents with any further columns. They go by other names
+    meanwhile, so that none is taken for one of the stage's own."""
+    @functools.wraps(stage)
+    def kept(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        names = [c if c in KNOWN_COLUMNS else f"column_{i}" for i, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), folder).toDF(*docs.columns)
+    return kept
+
+
 def _numbered(docs: DataFrame) -> DataFrame:
     """``docs`` with a number ``row`` for each row, since rows can share an id."""
     return stored(docs.where("doc_id is not null").withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
@@ -35,6 +54,7 @@ def _first_of_each(docs: DataFrame, classes: DataFrame) -> DataFrame:
     return docs.join(dropped, "row", "left_anti").drop("row")
 
 
+@_keeping_columns
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no language: those that are null or have no letter. No
     document needs a label for that."""
@@ -42,6 +62,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return in_some_language(docs.where("doc_id is not null"), train_language_model(docs))
 
 
+@_keeping_columns
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first of the documents that are equal but for white space, and one
     of the rows that repeat it."""
@@ -51,6 +72,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return _first_of_each(rows, found.select(F.col("doc_id").alias("row"), F.col("keep_id").alias("class")))
 
 
+@_keeping_columns
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each class of near copies."""
     ship_package(spark)
@@ -59,6 +81,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     return _first_of_each(rows, found.select(F.col("doc_id").alias("row"), F.col("class_id").alias("class")))
 
 
+@_keeping_columns
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut out what earlier documents already have. Characters that a cut splits
     go as well, and documents of which nothing is left."""

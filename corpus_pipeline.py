@@ -20,10 +20,6 @@ from ledgerlens.llm.packing import pack, token_pieces
 from ledgerlens.llm.suffix_dedup import remove_repeated_passages, whole_characters
 from ledgerlens.session import ship_package
 
-#: Pieces that are ranked together, about. With its tokens, one has up to 8 KB.
-RANKED_PIECES = 50_000
-
-
 #: Columns that the stages use; others only pass through them.
 KNOWN_COLUMNS = ("doc_id", "text", "lang", "n_chars")
 
@@ -94,8 +90,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The tokens of every document's pieces, and their place in sequences of 2048
     tokens. A sequence's pieces follow each other in one partition."""
-    ship_package(spark)
-    packed = pack(token_pieces(docs), ranked_rows=RANKED_PIECES)
+    pieces = stored(token_pieces(docs).withColumn("row", F.monotonically_increasing_id()), "pieces")
+    # Only lengths take part in packing, so that tokens move once, to their sequence.
+    places = stored(pack(pieces.select("doc_id", "piece", "length", "row")).select("row", "sequence_id", "offset"), "places")
+    packed = pieces.join(places, "row").drop("row")
     return packed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
 
 

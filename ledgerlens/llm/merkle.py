@@ -144,11 +144,14 @@ def _fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class Manifest:
-    """``leaves (tree, size, node, digest, id, steps)``, ``subroots (tree, digest)``
+    """``leaves (tree, size, node, digest, id)``, the parents of each of their
+    ``levels``, the steps from each group's root ``on_top``, ``subroots (tree, digest)``
     of the groups, and the ``root`` in hex, None for an empty table."""
 
     columns: tuple[str, ...]
     leaves: DataFrame
+    levels: list[DataFrame]
+    on_top: DataFrame
     subroots: DataFrame
     root: str | None
 
@@ -165,9 +168,12 @@ class Manifest:
         copies = copies.select(F.col("id").alias("copy_id"), F.col("digest").alias("copy"), F.row_number().over(same_id).alias("copy_number"))
         leaves = self.leaves.withColumn("number", F.row_number().over(same_id))
         matched = leaves.join(copies, F.col("id").eqNullSafe(F.col("copy_id")) & (F.col("number") == F.col("copy_number")), "left")
-        folded = matched.select(
-            "id", "tree", F.struct("digest", F.col("copy").isNotNull().alias("received")).alias("leaf"),
-            F.coalesce("copy", "digest").alias("digest"), "steps")
+        matched = matched.select(
+            "id", "tree", "node", F.struct("digest", F.col("copy").isNotNull().alias("received")).alias("leaf"),
+            F.coalesce("copy", "digest").alias("digest"))
+        # Siblings are many times as long as a leaf, so they come last.
+        folded = _with_steps(matched, self.levels).join(self.on_top, "tree").select(
+            "id", "tree", "leaf", "digest", F.concat("steps", "on_top").alias("steps"))
         id_type = folded.schema["id"].dataType.simpleString()
         folded = folded.mapInArrow(_fold, f"id {id_type}, tree string, leaf struct<digest: binary, received: boolean>, "
                                           "proof_sha256 string, folded_root string")
@@ -195,5 +201,4 @@ def build_manifest(table: DataFrame, columns: Sequence[str], id_column: str, gro
     top, top_levels = _grown(groups)
     root = top.select(F.lower(F.hex("digest"))).first()
     on_top = _with_steps(groups, top_levels).select(F.col("id").alias("tree"), F.col("steps").alias("on_top"))
-    leaves = _with_steps(leaves, levels).join(on_top, "tree").withColumn("steps", F.concat("steps", "on_top")).drop("on_top")
-    return Manifest(tuple(columns), leaves, subroots, root and root[0])
+    return Manifest(tuple(columns), leaves, levels, on_top, subroots, root and root[0])

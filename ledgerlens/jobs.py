@@ -21,6 +21,7 @@ from ledgerlens.plans import (
     activity,
     audits,
     incremental,
+    intervals,
     learning,
     lifecycle,
     marts,
@@ -43,6 +44,11 @@ def _models(spark: SparkSession, location: str, as_of: dt.date = REPORTING_AS_OF
     return ModelSet.load(spark, location, RunOptions(as_of=as_of, **options))
 
 
+def _intervals(spark: SparkSession, location: str) -> DataFrame:
+    models = _models(spark, location)
+    return intervals.snapshot_intervals(models.staged, models.options)
+
+
 # ------------------------------------------------------------------ staging
 
 
@@ -224,7 +230,7 @@ def unusual_account_activity(spark: SparkSession, location: str) -> DataFrame:
 
 def user_status_on_day(spark: SparkSession, location: str, day: dt.date = STATUS_DAY) -> DataFrame:
     """Per user on one past day: accounts, open and active accounts."""
-    return activity.user_status_on_day(_models(spark, location).snapshot, day)
+    return activity.user_status_on_day(intervals.on_day(_intervals(spark, location), day), day)
 
 
 def user_daily_status(spark: SparkSession, location: str) -> DataFrame:
@@ -234,12 +240,13 @@ def user_daily_status(spark: SparkSession, location: str) -> DataFrame:
 
 def month_end_account_status(spark: SparkSession, location: str) -> DataFrame:
     """Snapshot rows on each month's last day."""
-    return activity.month_end_account_status(_models(spark, location).snapshot)
+    return activity.month_end_account_status(intervals.on_month_ends(_intervals(spark, location)))
 
 
 def account_status_history(spark: SparkSession, location: str) -> DataFrame:
     """Runs of consecutive open or closed days per account."""
-    return activity.account_status_history(_models(spark, location).snapshot)
+    models = _models(spark, location)
+    return intervals.account_status_history(models.staged, models.options)
 
 
 def account_activity_streaks(spark: SparkSession, location: str) -> DataFrame:
@@ -259,12 +266,12 @@ def time_to_first_transaction(spark: SparkSession, location: str) -> DataFrame:
 
 def closed_yet_active_accounts(spark: SparkSession, location: str) -> DataFrame:
     """Accounts closed yet active on the last snapshot day."""
-    return activity.closed_yet_active_accounts(_models(spark, location).snapshot, LAST_DAY)
+    return activity.closed_yet_active_accounts(intervals.on_day(_intervals(spark, location), LAST_DAY), LAST_DAY)
 
 
 def dormant_open_accounts(spark: SparkSession, location: str) -> DataFrame:
     """Open accounts without a transaction row for over 90 days, or ever."""
-    return activity.dormant_open_accounts(_models(spark, location).snapshot, LAST_DAY)
+    return activity.dormant_open_accounts(intervals.on_final_days(_intervals(spark, location)), LAST_DAY)
 
 
 def cohort_retention_monthly(spark: SparkSession, location: str) -> DataFrame:

@@ -52,7 +52,7 @@ ACCOUNTS_DAILY_COLUMNS = [
 SNAPSHOT_ROWS_PER_PARTITION = 2_000_000
 
 
-def _repeat_factor(closures: Column, reopenings: Column, copies: Column | None = None) -> Column:
+def repeat_factor(closures: Column, reopenings: Column, copies: Column | None = None) -> Column:
     factor = F.greatest(F.lit(1), F.coalesce(closures, F.lit(0))) * F.greatest(
         F.lit(1), F.coalesce(reopenings, F.lit(0))
     )
@@ -100,7 +100,7 @@ def _dim_account_rows(staged: Staged) -> DataFrame:
 
 
 def _reported_total() -> Column:
-    return F.col("true_total") * _repeat_factor(F.col("n_closures"), F.col("n_reopenings"), F.col("copies"))
+    return F.col("true_total") * repeat_factor(F.col("n_closures"), F.col("n_reopenings"), F.col("copies"))
 
 
 def dim_accounts(staged: Staged, options: RunOptions = RunOptions()) -> DataFrame:
@@ -136,7 +136,7 @@ def dim_accounts_with_true_totals(staged: Staged) -> DataFrame:
 # ------------------------------------------------------------------- snapshot
 
 
-def _daily_events(staged: Staged, last_day) -> DataFrame:
+def daily_events(staged: Staged, last_day) -> DataFrame:
     """Per known account and UTC day up to ``last_day``: latest closure and
     reopening that day, their row counts and the day's plain transaction sum."""
     closed = staged.closed.select(
@@ -189,7 +189,7 @@ def _snapshot_state(staged: Staged, options: RunOptions, partitions: int | None
 
     days = day_range(F.to_date("created_at"), options.spine_start, options.last_day)
     spine = known.select("account_id", "created_at", "copies", days.alias("days"), F.lit(True).alias("is_day"))
-    events = _daily_events(staged, options.last_day).select(
+    events = daily_events(staged, options.last_day).select(
         "account_id", F.array("day").alias("days"), F.lit(False).alias("is_day"),
         "c_max", "c_n", "r_max", "r_n", "t_n")
 
@@ -216,7 +216,7 @@ def _snapshot_state(staged: Staged, options: RunOptions, partitions: int | None
     ).where(F.col("is_day"))
 
     if options.fan_out:
-        daily = F.col("day_total") * _repeat_factor(F.col("closures"), F.col("reopenings"), F.col("copies"))
+        daily = F.col("day_total") * repeat_factor(F.col("closures"), F.col("reopenings"), F.col("copies"))
     else:
         daily = F.col("day_total")
     series = Window.partitionBy("account_id").orderBy(
@@ -237,13 +237,13 @@ def _snapshot_state(staged: Staged, options: RunOptions, partitions: int | None
     return state, orphan_days
 
 
-def _with_flags(df: DataFrame) -> DataFrame:
+def with_flags(df: DataFrame) -> DataFrame:
     return df.withColumn(
         "is_account_open", is_open(F.col("account_last_closed_at"), F.col("account_last_reopened_at"))
     ).withColumn("is_account_active_last_7_days", is_active(F.col("number_of_account_transactions_last_7_days")))
 
 
-def _null_account_rows(orphan_days: DataFrame) -> DataFrame:
+def null_account_rows(orphan_days: DataFrame) -> DataFrame:
     """Calendar rows of creation rows without an account id: nothing joins
     to them, so every measure is NULL; they count as open and inactive."""
     return orphan_days.select(
@@ -280,7 +280,7 @@ def fct_accounts_snapshot_day(staged: Staged, options: RunOptions = RunOptions()
         "date_day", "account_id", "user_id", F.col("created_at").alias("account_created_at"),
         "account_last_closed_at", "account_last_reopened_at", "number_of_transactions",
         "number_of_account_transactions_to_date", "number_of_account_transactions_last_7_days")
-    return _with_flags(known).unionByName(_null_account_rows(orphan_days)).select(SNAPSHOT_COLUMNS)
+    return with_flags(known).unionByName(null_account_rows(orphan_days)).select(SNAPSHOT_COLUMNS)
 
 
 # ------------------------------------------------------------------ dim_users
@@ -370,7 +370,7 @@ def reporting_snapshot(staged: Staged, options: RunOptions = RunOptions(),
         F.col("created_at").alias("account_created_at"), "account_last_closed_at", "account_last_reopened_at",
         "number_of_transactions", "number_of_account_transactions_to_date",
         "number_of_account_transactions_last_7_days")
-    orphans = _null_account_rows(orphan_days).select(
+    orphans = null_account_rows(orphan_days).select(
         "*", F.lit(None).cast("string").alias("account_type"),
         F.lit(None).cast("timestamp").alias("user_first_account_created_at"))
-    return _with_flags(known).unionByName(orphans).select(ACCOUNTS_DAILY_COLUMNS)
+    return with_flags(known).unionByName(orphans).select(ACCOUNTS_DAILY_COLUMNS)

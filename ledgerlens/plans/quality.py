@@ -22,15 +22,16 @@ class Check:
     def column_names(self) -> str:
         return ",".join(self.columns)
 
-    def offending(self, df: DataFrame) -> DataFrame:
+    def offending(self, df: DataFrame, *by: str) -> DataFrame:
+        """Values that fail, for each value of the columns ``by``."""
         if self.check_name == "unique":
-            return checks.unique(df, self.columns[0])
+            return checks.unique(df, self.columns[0], *by)
         if self.check_name == "not_null":
-            return checks.not_null(df, self.columns[0])
+            return checks.not_null(df, self.columns[0], *by)
         if self.check_name == "accepted_values":
-            return checks.accepted_values(df, self.columns[0], ACCOUNT_TYPES)
+            return checks.accepted_values(df, self.columns[0], ACCOUNT_TYPES, *by)
         if self.check_name == "unique_combination":
-            return checks.unique_combination(df, self.columns)
+            return checks.unique_combination(df, self.columns, *by)
         raise ValueError(self.check_name)
 
     def failures(self, offending: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ from ledgerlens.plans import (
     marts,
     pipeline,
     quality,
+    reach,
     repaired,
     retention,
     staging,
@@ -424,6 +425,14 @@ def build_repaired_models(spark: SparkSession, location: str, schema: str = "rep
     return spark.table(models.name("accounts_daily"))
 
 
+def reach_by_month_span(spark: SparkSession, location: str) -> DataFrame:
+    """Estimated users transacting in every span of months, by account type. The
+    monthly summaries that answer this are stored as monthly_user_summaries."""
+    models = _models(spark, location)
+    daily = marts.reporting_snapshot(repaired.repair(models.staged), models.options)
+    return reach.reach_by_month_span(spark.table(write_table(reach.monthly_user_summaries(daily), "monthly_user_summaries", spark)))
+
+
 MONTHLY_RUNS = (dt.date(2024, 11, 1), dt.date(2024, 12, 1), REPORTING_AS_OF)
 
 

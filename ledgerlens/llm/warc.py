@@ -23,7 +23,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import small_batches, splitters, text_bytes
+from ledgerlens.llm.common import small_batches, splitters, stored
 
 #: Compressed size at which a file is closed, and page bytes of a shard, about.
 FILE_BYTES, SHARD_BYTES = 32 << 20, 64 << 20
@@ -105,10 +105,12 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
         F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("text"))
     rows = rows.withColumn("digest", F.sha2("text", 256))
-    first = (rows.where(F.octet_length("text") >= REVISIT_BYTES).groupBy("digest")
-             .agg(F.min("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies"))
-    shards = 1 + text_bytes(rows) // SHARD_BYTES
-    bounds = np.array(splitters(rows, "page_id", shards), np.int64)
+    payloads = stored(rows.select("page_id", "digest", F.octet_length("text").cast("long").alias("size")), "page-digests")
+    repeated = (payloads.where(F.col("size") >= REVISIT_BYTES).groupBy("digest")
+                .agg(F.min("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies"))
+    revisits = payloads.join(repeated, "digest").where("page_id <> first").select("page_id", "digest", "first")
+    shards = 1 + (payloads.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES
+    bounds = np.array(splitters(payloads, "page_id", shards), np.int64)
 
     @F.pandas_udf("int")
     def shard_of(ids: pd.Series) -> pd.Series:
@@ -116,13 +118,19 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, done = None, []
+        page, originals = None, {}
         for batch in small_batches(batches):
             for row in batch.to_pylist():
+                if row["page_id"] != page:
+                    page, originals = row["page_id"], {}
+                if row["first"] is not None:
+                    originals[row["digest"]] = row["first"]
+                    continue
                 if out is None or out.shard != row["shard"]:
                     done.append(out and out.close())
                     out = _RollingFile(folder, row["shard"])
-                refers_to = row["first"] if row["first"] != row["page_id"] else None
-                done.append(out.write(warc_record(row["page_id"], row["url"], row["text"].encode(), row["digest"], refers_to, date)))
+                done.append(out.write(warc_record(
+                    page, row["url"], row["text"].encode(), row["digest"], originals.get(row["digest"]), date)))
         done.append(out and out.close())
         names = [field.split()[0] for field in MANIFEST_SCHEMA.split(", ")]
         files = [d for d in done if d]
@@ -131,8 +139,9 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
 
     files, path = pyarrow.fs.FileSystem.from_uri(folder)
     files.create_dir(path, recursive=True)
-    (rows.join(first, "digest", "left").withColumn("shard", shard_of("page_id"))
-     .repartition(shards, "shard").sortWithinPartitions("shard", "page_id")
+    # The payloads move once, to their shard. What a page revisits comes right before it.
+    (rows.unionByName(revisits, allowMissingColumns=True).withColumn("shard", shard_of("page_id"))
+     .repartitionById(shards, "shard").sortWithinPartitions("page_id", F.col("first").asc_nulls_last(), "digest")
      .mapInArrow(write, MANIFEST_SCHEMA).write.parquet(f"{folder}/manifest"))
     return spark.read.parquet(f"{folder}/manifest")
 

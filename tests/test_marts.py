@@ -112,3 +112,10 @@ def test_snapshot_plan_has_no_nested_loops_or_python(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     for banned in ("NestedLoop", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
         assert banned not in plan
+
+
+def test_days_are_generated_after_sorting(spark):
+    for rows in (marts.fct_accounts_snapshot_day(_staged(spark), GOLDEN_OPTIONS), marts.reporting_snapshot(_staged(spark), GOLDEN_OPTIONS)):
+        plan = rows._jdf.queryExecution().executedPlan().toString().splitlines()
+        assert any("Generate" in line and "date_day" in line for line in plan)
+        assert not any("date_day" in line for line in plan if "Sort [" in line or "Exchange" in line or "Window [" in line)

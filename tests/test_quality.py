@@ -1,3 +1,6 @@
+from pyspark.sql import functions as F
+
+from ledgerlens.operators import checks
 from ledgerlens.plans import quality
 from ledgerlens.plans.models import ModelSet
 from ledgerlens.plans.staging import stage
@@ -48,3 +51,13 @@ def test_dirty_staging_failures(spark):
     assert offending[("stg_account_closed", "not_null", (None,))] == 2
     assert offending[("stg_account_created", "accepted_values", ("business",))] == 1
     assert offending[("stg_account_created", "accepted_values", ("",))] == 1
+
+
+def test_days_are_counted_before_the_shuffle(spark):
+    rows = [("a", 1), ("a", 2), ("a", 2), ("a", 40), ("b", 2), ("b", None), ("b", None), (None, -5), (None, -5), (None, -5)]
+    days = spark.createDataFrame(rows, "account_id string, number int").select(F.date_from_unix_date("number").alias("date_day"), "account_id")
+    found = checks.unique_combination(days, ["date_day", "account_id"])
+    assert {(*r.offending_value, r.n_records) for r in found.collect()} == {
+        ("1970-01-03", "a", 2), (None, "b", 2), ("1969-12-27", None, 3)}
+    exchanges = [line for line in found._jdf.queryExecution().toString().splitlines() if "hashpartitioning" in line]
+    assert exchanges and not any("date_day" in line for line in exchanges)

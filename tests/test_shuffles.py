@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from ledgerlens.plans import activity, intervals, transitions
+from ledgerlens.options import REPORTING
+from ledgerlens.plans import activity, intervals, marts, transitions
 from ledgerlens.plans.models import ModelSet
 from tests.cases import GOLDEN_OPTIONS, d, golden_sources
 
@@ -31,3 +32,9 @@ def test_events_are_shuffled_once_for_intervals(spark):
     found = intervals.on_final_days(intervals.snapshot_intervals(models.staged, models.options))
     keys = shuffled_by(activity.dormant_open_accounts(found, d("01-11")))
     assert ["account_id"] in keys and not any("day" in k for k in keys)
+
+
+def test_a_task_gets_at_most_a_million_account_days(spark):
+    groups = spark.range(3000).selectExpr("string(id) AS account_id", "timestamp'2010-01-01' AS created_at", "1L AS copies")
+    partitions, _ = marts.snapshot_partitions(groups, REPORTING)
+    assert 3000 * 5479 / partitions < 1_000_000

@@ -11,31 +11,43 @@ STATES = ("closed", "idle", "active")
 
 
 def account_state_transition_rates(snapshot: DataFrame) -> DataFrame:
+    """``transition_rates`` of single days."""
+    day = F.col("date_day")
+    return transition_rates(snapshot.withColumns({"first_day": day, "final_day": day}).drop("date_day"))
+
+
+def transition_rates(spans: DataFrame) -> DataFrame:
     """Counts and probabilities of day-to-day moves between closed, idle and
-    active, over accounts whose (deduplicated) rows agree on every day.
+    active, over accounts whose rows agree on every day.
 
-    The distinct and the per-day check group by keys that include the
-    account id, which the snapshot is partitioned by, so they run without a
-    further shuffle when computed in the same plan.
+    A span of equal days stays in its state from each day to the next, so its days
+    need not be generated. An account's rows are sorted once, in the partition that
+    holds them; repeated rows are then next to each other, as are rows that disagree.
     """
-    rows = snapshot.where(F.col("account_id").isNotNull() & F.col("date_day").isNotNull()).distinct()
-    per_day = rows.groupBy("account_id", "date_day").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.first(
-            F.when(~F.col("is_account_open"), F.lit("closed"))
-            .when(F.col("is_account_active_last_7_days"), F.lit("active"))
-            .otherwise(F.lit("idle"))
-        ).alias("state"),
-    )
+    state = (F.when(~F.col("is_account_open"), F.lit("closed"))
+             .when(F.col("is_account_active_last_7_days"), F.lit("active")).otherwise(F.lit("idle")))
+    rows = spans.where("account_id is not null and first_day is not null").select(
+        "account_id", "first_day", "final_day", state.alias("to_state"), "user_id", "account_created_at")
     account = Window.partitionBy("account_id")
-    consistent = per_day.withColumn("worst", F.max("n_rows").over(account)).where(F.col("worst") == 1)
-    ordered = Window.partitionBy("account_id").orderBy("date_day")
+    ordered = account.orderBy("first_day")
+    repeats = F.lag("first_day").over(ordered).eqNullSafe(F.col("first_day"))
+    # An account's rows of one day differ only if its creation rows do.
+    same_creation = (F.lag("user_id").over(ordered).eqNullSafe(F.col("user_id"))
+                     & F.lag("account_created_at").over(ordered).eqNullSafe(F.col("account_created_at")))
+    steps = (
+        rows.withColumns({
+            "repeats": repeats, "disagrees": repeats & ~same_creation,
+            "from_state": F.lag("to_state").over(ordered), "from_day": F.lag("final_day").over(ordered)})
+        .withColumn("left_out", F.max("disagrees").over(account))
+        .where("not left_out and not repeats")
+    )
+    follows = F.coalesce(F.col("from_day") == F.date_sub("first_day", 1), F.lit(False))
     moves = (
-        consistent.withColumn("from_state", F.lag("state").over(ordered))
-        .withColumn("from_day", F.lag("date_day").over(ordered))
-        .where(F.col("from_day") == F.date_sub("date_day", 1))
-        .groupBy("from_state", F.col("state").alias("to_state"))
-        .agg(F.count(F.lit(1)).alias("transitions"))
+        steps.select(F.inline(F.array(
+            F.struct("from_state", "to_state", follows.cast("int").alias("days")),
+            F.struct(F.col("to_state").alias("from_state"), "to_state", F.datediff("final_day", "first_day").alias("days")))))
+        .where("days > 0")
+        .groupBy("from_state", "to_state").agg(F.sum("days").alias("transitions"))
     )
     leaving = Window.partitionBy("from_state")
     return moves.withColumn("probability", F.col("transitions") / F.sum("transitions").over(leaving))

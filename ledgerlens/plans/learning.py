@@ -14,7 +14,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.plans.staging import Staged
@@ -39,47 +39,49 @@ def _fit_until_stable(estimator, data: DataFrame, iterations: str, limit: int =
         limit *= 4
 
 
+# Closures are predicted for this many days ahead.
+HORIZON_DAYS = 30
+
 RISK_FEATURES = ["age_days", "log_to_date", "log_last_7", "is_active", "days_since_tx", "closures", "reopenings"]
 
 
-def _account_features(snapshot: DataFrame, day: dt.date) -> DataFrame:
-    """Per account open on ``day``: activity and history features as of that day."""
-    rows = snapshot.where(F.col("account_id").isNotNull() & (F.col("date_day") <= F.lit(day)))
-    history = rows.groupBy("account_id").agg(
-        F.max(F.when(F.col("number_of_transactions").isNotNull(), F.col("date_day"))).alias("last_tx_day"),
-        F.count_distinct("account_last_closed_at").alias("closures"),
-        F.count_distinct("account_last_reopened_at").alias("reopenings"),
-    )
-    today = rows.where((F.col("date_day") == F.lit(day)) & F.col("is_account_open")).groupBy("account_id").agg(
-        F.first("user_id").alias("user_id"),
-        F.min(F.to_date("account_created_at")).alias("created_day"),
-        F.max("number_of_account_transactions_to_date").alias("to_date"),
-        F.max("number_of_account_transactions_last_7_days").alias("last_7"),
-        F.max(F.col("is_account_active_last_7_days").cast("double")).alias("is_active"),
+def _account_features(snapshot: DataFrame, day: dt.date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """Per account open on ``day``: activity and history features as of that day, and
+    as ``label`` whether it has a closed row in the ``horizon_days`` days after it.
+
+    All of them come from one pass over the account's rows.
+    """
+    date, is_open = F.col("date_day"), F.col("is_account_open")
+    known, later = date <= F.lit(day), date.between(day + dt.timedelta(days=1), day + dt.timedelta(days=horizon_days))
+    today = (date == F.lit(day)) & is_open
+
+    def times(name: str) -> Column:
+        return F.size(F.collect_set(F.when(known, F.col(name)))).cast("double")
+
+    found = snapshot.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
+        F.max(today).alias("listed"),
+        F.first(F.when(today, F.col("user_id")), ignorenulls=True).alias("user_id"),
+        F.min(F.when(today, F.to_date("account_created_at"))).alias("created_day"),
+        F.max(F.when(today, F.col("number_of_account_transactions_to_date"))).alias("to_date"),
+        F.max(F.when(today, F.col("number_of_account_transactions_last_7_days"))).alias("last_7"),
+        F.max(F.when(today, F.col("is_account_active_last_7_days").cast("double"))).alias("is_active"),
+        F.max(F.when(known & F.col("number_of_transactions").isNotNull(), date)).alias("last_tx_day"),
+        times("account_last_closed_at").alias("closures"),
+        times("account_last_reopened_at").alias("reopenings"),
+        F.coalesce(F.max(F.when(later & ~is_open, F.lit(1.0))), F.lit(0.0)).alias("label"),
     )
-    return today.join(history, "account_id", "left").select(
+    return found.where("listed").select(
         "account_id", "user_id",
         F.datediff(F.lit(day), "created_day").cast("double").alias("age_days"),
         F.log1p(F.greatest(F.coalesce("to_date", F.lit(0)), F.lit(0))).alias("log_to_date"),
         F.log1p(F.greatest(F.coalesce("last_7", F.lit(0)), F.lit(0))).alias("log_last_7"),
         "is_active",
         F.coalesce(F.datediff(F.lit(day), "last_tx_day"), F.lit(10_000)).cast("double").alias("days_since_tx"),
-        F.col("closures").cast("double").alias("closures"),
-        F.col("reopenings").cast("double").alias("reopenings"),
-    )
-
-
-def _closed_within(snapshot: DataFrame, start: dt.date, days: int) -> DataFrame:
-    """Accounts with a closed row in the ``days`` days after ``start``."""
-    end = start + dt.timedelta(days=days)
-    return (
-        snapshot.where((F.col("date_day") > F.lit(start)) & (F.col("date_day") <= F.lit(end))
-                       & ~F.col("is_account_open"))
-        .select("account_id").distinct().withColumn("label", F.lit(1.0))
+        "closures", "reopenings", "label",
     )
 
 
-def closure_risk_model(snapshot: DataFrame, last_day: dt.date, horizon_days: int = 30, seed: int = 7):
+def closure_risk_model(snapshot: DataFrame, last_day: dt.date, horizon_days: int = HORIZON_DAYS, seed: int = 7):
     """Train a logistic regression on accounts open ``horizon_days`` before
     ``last_day``, labelled by whether they closed within the horizon.
 
@@ -87,8 +89,7 @@ def closure_risk_model(snapshot: DataFrame, last_day: dt.date, horizon_days: int
     training accounts, chosen by id hash, is held out.
     """
     train_day = last_day - dt.timedelta(days=horizon_days)
-    labelled = _account_features(snapshot, train_day).join(
-        _closed_within(snapshot, train_day, horizon_days), "account_id", "left").fillna(0.0, ["label"])
+    labelled = _account_features(snapshot, train_day, horizon_days)
     assembler = VectorAssembler(inputCols=RISK_FEATURES, outputCol="features")
     data = _materialized(assembler.transform(labelled).withColumn(
         "fold", F.pmod(F.xxhash64("account_id", F.lit(seed)), F.lit(5))))
@@ -98,7 +99,7 @@ def closure_risk_model(snapshot: DataFrame, last_day: dt.date, horizon_days: int
     return model, auc, assembler
 
 
-def closure_risk_scores(snapshot: DataFrame, last_day: dt.date, horizon_days: int = 30) -> DataFrame:
+def closure_risk_scores(snapshot: DataFrame, last_day: dt.date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Per account open on ``last_day``: the learned probability of closing
     within the next ``horizon_days`` days."""
     model, _, assembler = closure_risk_model(snapshot, last_day, horizon_days)

@@ -4,9 +4,9 @@ from collections import Counter
 
 import pytest
 
-from ledgerlens.plans import marts, transitions
+from ledgerlens.plans import learning, marts, transitions
 from ledgerlens.plans.models import ModelSet
-from tests.cases import GOLDEN_OPTIONS, dirty_sources, golden_sources, rows
+from tests.cases import GOLDEN_OPTIONS, d, dirty_sources, golden_sources, rows
 
 
 @pytest.mark.parametrize("sources", [golden_sources, dirty_sources])
@@ -31,3 +31,13 @@ def test_accounts_whose_rows_disagree_have_no_transitions(spark):
     found, expected = (transitions.transition_rates(s) for s in (
         snapshot.unionByName(other).union(snapshot), snapshot.where("account_id != 'a1'")))
     assert rows(found) == rows(expected)
+
+
+def test_closure_features_need_only_the_days_on_which_something_changes(spark):
+    models = ModelSet(golden_sources(spark), GOLDEN_OPTIONS)
+    day = d("01-09")
+    few = marts.on_turning_days(models.snapshot_spans, day)
+    assert few.count() < models.snapshot.count()
+    features = learning._account_features(few, day, 2)
+    assert rows(features) == rows(learning._account_features(models.snapshot, day, 2))
+    assert {r.account_id: r.label for r in features.collect()} == {"a1": 0.0, "a3": 1.0}

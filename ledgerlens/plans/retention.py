@@ -38,6 +38,12 @@ def without_users(raw: RawSources, users: DataFrame) -> RawSources:
         *(table.join(erased, "account_id_hashed", "left_anti").select(*table.columns) for table in events))
 
 
+def named_users(table: DataFrame, column: str, users: DataFrame) -> DataFrame:
+    """Those of ``users (user_id)`` whom ``column`` of ``table`` names. A user's many rows
+    fold to one where they are, before they are moved to be compared."""
+    return table.select(F.col(column).alias("user_id")).distinct().join(users, "user_id", "left_semi")
+
+
 def purge(spark: SparkSession, raw: RawSources, before: dt.datetime, schema: str, options: RunOptions) -> DataFrame:
     """Write the raw tables without expired users to ``schema``, rebuild all models
     there, and return per raw table how many rows were erased and kept.
@@ -54,7 +60,7 @@ def purge(spark: SparkSession, raw: RawSources, before: dt.datetime, schema: str
     written = purged.as_dict() | pipeline.build(purged, options, target)
     for name, table in written.items():
         for column in {"user_id", "user_id_hashed"} & set(table.columns):
-            if not table.select(F.col(column).alias("user_id")).join(expired, "user_id", "left_semi").isEmpty():
+            if not named_users(table, column, expired).isEmpty():
                 raise RuntimeError(f"{target}.{name} still holds users to be erased")
     # The list itself names them, so it goes once nothing else needs it.
     write_table(expired.limit(0), "expired_users", spark, target)

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from ledgerlens.options import REPORTING
-from ledgerlens.plans import activity, intervals, marts, transitions
+from ledgerlens.plans import activity, intervals, marts, retention, transitions
 from ledgerlens.plans.models import ModelSet
 from tests.cases import GOLDEN_OPTIONS, d, golden_sources
 
@@ -38,3 +38,16 @@ def test_a_task_gets_at_most_a_million_account_days(spark):
     groups = spark.range(3000).selectExpr("string(id) AS account_id", "timestamp'2010-01-01' AS created_at", "1L AS copies")
     partitions, _ = marts.snapshot_partitions(groups, REPORTING)
     assert 3000 * 5479 / partitions < 1_000_000
+
+
+def test_rows_of_a_user_fold_before_they_are_compared(spark):
+    rows = spark.createDataFrame([("u1",), ("u1",), ("u2",), (None,)], "user string")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = retention.named_users(rows, "user", spark.createDataFrame([("u1",), ("u3",)], "user_id string"))
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.index("Join LeftSemi") < plan.index("Aggregate")
+        assert [r.user_id for r in found.collect()] == ["u1"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)

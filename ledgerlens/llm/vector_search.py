@@ -1,12 +1,14 @@
 """Exact top-k inner-product search with MaxScore.
 
 A vector is treated like a text: each dimension with a positive or a negative
-value is a term, and its posting list holds the vectors with that value. For a
-query, a term's bound is the most it can add to a score. Terms are taken from
-the largest bound on; as soon as the bounds of the rest add up to less than the
-k-th best score so far, the rest is non-essential: a vector found in none of
-the essential lists cannot get into the result. Vectors found there are probed
-in the other lists only as long as they can still reach the k-th score.
+value is a term. For a query, a term's bound is the most it can add to a score.
+Terms are taken from the largest bound on; as soon as the bounds of the rest add
+up to less than the k-th best score so far, the rest is non-essential: a vector
+whose essential terms do not bring it near enough to that score cannot get into
+the result. Only the other vectors are scored in full.
+
+Vectors hold a value in most dimensions, so the essential terms of many queries
+are summed up by one matrix product instead of list by list.
 """
 
 from __future__ import annotations
@@ -23,56 +25,59 @@ from pyspark.sql import functions as F
 SHARD_ROWS, BLOCK_ROWS = 20_000, 1_000
 
 
+#: Partial scores held at a time, about.
+PARTIAL_SCORES = 4_000_000
+
+
 class Shard:
-    """The posting lists of some vectors, ``matrix`` holding one a row."""
+    """Some vectors, ``matrix`` holding one a row, and the largest values of each term."""
 
     def __init__(self, ids: np.ndarray, matrix: np.ndarray):
         order = np.argsort(ids, kind="stable")
-        self.ids, self.matrix = ids[order], np.asfortranarray(matrix[order])
-        self.postings = {}
-        for i, column in enumerate(self.matrix.T):
-            for sign in (1, -1):
-                rows = np.flatnonzero(column * sign > 0)
-                if len(rows):
-                    self.postings[i, sign] = rows, column[rows], int(np.abs(column[rows]).max())
-
-    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best vectors other than the query's own;
-        of equal scores, smaller ids come first."""
-        first = self.matrix[:4 * k] @ query
-        first = first[self.ids[:4 * k] != query_id]
-        least = int(np.partition(first, -k)[-k]) if len(first) >= k else None
-        found = self._candidates(query, least) if least is not None and least > 0 else np.arange(len(self.ids))
-        found = found[self.ids[found] != query_id]
-        scores = self.matrix[found] @ query
+        self.ids, self.matrix = ids[order], matrix[order]
+        self.highest, self.lowest = self.matrix.max(axis=0, initial=0), self.matrix.min(axis=0, initial=0)
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query the ids and scores of the ``k`` best vectors other than its
+        own; of equal scores, smaller ids come first."""
+        matrix = self.matrix
+        if float(np.abs(matrix).max(initial=0)) * float(np.abs(queries).max(initial=0)) * matrix.shape[1] < 2 ** 53:
+            # Sums are exact in floating point too, which has the faster product.
+            matrix, queries = matrix.astype(np.float64), queries.astype(np.float64)
+        step = max(1, PARTIAL_SCORES // max(1, len(matrix)))
+        for start in range(0, len(queries), step):
+            block, own = queries[start:start + step], query_ids[start:start + step]
+            essential, rest = self._essential(block, self._least(matrix, block, own, k))
+            partial = (block * essential) @ matrix.T
+            for row, query_id in enumerate(own):
+                yield self._best(matrix, query_id, partial[row], block[row] * ~essential[row], rest[row], k)
+
+    def _least(self, matrix: np.ndarray, queries: np.ndarray, own: np.ndarray, k: int) -> np.ndarray:
+        """A score that ``k`` vectors reach, for each query; 0 if that is not known."""
+        first = (queries @ matrix[:4 * k].T).astype(np.float64)
+        first[own[:, None] == self.ids[:4 * k]] = -np.inf
+        return np.maximum(np.partition(first, -k, axis=1)[:, -k], 0) if first.shape[1] >= k else np.zeros(len(queries))
+
+    def _essential(self, queries: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's essential terms, and the most that its others can add."""
+        bounds = np.maximum(queries * self.highest, queries * self.lowest)
+        order = np.argsort(bounds, axis=1, kind="stable")
+        upto = np.cumsum(np.take_along_axis(bounds, order, axis=1), axis=1)
+        essential = np.empty(bounds.shape, bool)
+        np.put_along_axis(essential, order, upto >= least[:, None], axis=1)
+        return essential, np.where(essential, 0, bounds).sum(axis=1)
+
+    def _best(self, matrix: np.ndarray, query_id: int, partial: np.ndarray, others: np.ndarray, rest: float, k: int) -> tuple[np.ndarray, np.ndarray]:
+        found = np.flatnonzero(self.ids != query_id)
+        if len(found) > k:
+            # The best by their essential terms show which score is needed.
+            leading = found[np.argpartition(partial[found], -k)[-k:]]
+            needed = (partial[leading] + matrix[leading] @ others).min()
+            found = found[partial[found] + rest >= needed]
+        scores = (partial[found] + matrix[found] @ others).astype(np.int64)
         best = np.lexsort((self.ids[found], -scores))[:k]
         return self.ids[found][best], scores[best]
 
-    def _candidates(self, query: np.ndarray, least: int) -> np.ndarray:
-        """Vectors that may score ``least``, a positive number, or more."""
-        terms = []
-        for i in np.flatnonzero(query):
-            weight = int(query[i])
-            if (i, np.sign(weight)) in self.postings:
-                rows, values, most = self.postings[i, np.sign(weight)]
-                terms.append((abs(weight) * most, i, weight, rows, values))
-        terms.sort(key=lambda term: -term[0])
-        rest = sum(term[0] for term in terms)
-        gained = np.zeros(len(self.ids), np.int64)
-        essential = 0
-        for bound, _, weight, rows, values in terms:
-            if rest < least:
-                break
-            gained[rows] += weight * values
-            rest -= bound
-            essential += 1
-        found = np.flatnonzero(gained + rest >= least) if rest < least else np.arange(len(self.ids))
-        for bound, i, weight, _, _ in terms[essential:]:
-            gained[found] += np.maximum(weight * self.matrix[found, i], 0)
-            rest -= bound
-            found = found[gained[found] + rest >= least]
-        return found
-
 
 def _packed(frame: DataFrame, group: str) -> DataFrame:
     """One row for each group, with its ids and vectors as bytes. Vectors that
@@ -127,8 +132,7 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 20,
                 query_ids, query_matrix = _unpacked(pair["block_ids"], pair["block_matrix"])
                 width = max(matrix.shape[1], query_matrix.shape[1])
                 matrix, query_matrix = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (matrix, query_matrix))
-                shard = Shard(ids, matrix)
-                found = [shard.search(i, q, k) for i, q in zip(query_ids, query_matrix)]
+                found = list(Shard(ids, matrix).search(query_ids, query_matrix, k))
                 yield pa.record_batch([
                     pa.array(np.repeat(query_ids, [len(f[0]) for f in found])),
                     pa.array(np.concatenate([f[0] for f in found])),

@@ -1,9 +1,10 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
-from ledgerlens.llm.vector_search import scaled, top_inner_products
+from ledgerlens.llm.vector_search import Shard, scaled, top_inner_products
 
 
 @pytest.fixture(scope="module")
@@ -33,3 +34,17 @@ def test_few_and_no_vectors(spark):
     table = spark.createDataFrame([(0, [1, 2]), (5, [3, -9])], "vec_id long, vector array<long>")
     assert sorted(map(tuple, top_inner_products(table, table).collect())) == [(0, 1, 5, -15), (5, 1, 0, -15)]
     assert top_inner_products(table.limit(0), table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("scale", [1, 2 ** 17])
+def test_most_vectors_are_not_scored_in_full(scale):
+    rng = np.random.default_rng(5)
+    # Values fall off quickly, so a few dimensions decide.
+    matrix = (rng.normal(size=(3000, 16)) * 1000 / 2.0 ** np.arange(16)).astype(np.int64) * scale
+    shard, ids = Shard(np.arange(3000), matrix), np.arange(0, 3000, 100)
+    essential, _ = shard._essential(matrix[ids], shard._least(matrix, matrix[ids], ids, 5))
+    assert essential.mean() < 0.6
+    for query_id, (found, scores) in zip(ids, shard.search(ids, matrix[ids], 5)):
+        whole = matrix @ matrix[query_id]
+        expected = [i for i in np.lexsort((np.arange(3000), -whole)) if i != query_id][:5]
+        assert found.tolist() == expected and scores.tolist() == whole[expected].tolist()

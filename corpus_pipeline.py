@@ -16,7 +16,7 @@ from ledgerlens.llm.common import read_table, stored
 from ledgerlens.llm.exact_dedup import exact_duplicates
 from ledgerlens.llm.language_id import in_some_language, train_language_model
 from ledgerlens.llm.ngram_join import near_duplicates
-from ledgerlens.llm.packing import pack, token_pieces
+from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.suffix_dedup import remove_repeated_passages, whole_characters
 from ledgerlens.session import ship_package
 
@@ -90,11 +90,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The tokens of every document's pieces, and their place in sequences of 2048
     tokens. A sequence's pieces follow each other in one partition."""
-    pieces = stored(token_pieces(docs).withColumn("row", F.monotonically_increasing_id()), "pieces")
-    # Only lengths take part in packing, so that tokens move once, to their sequence.
-    places = stored(pack(pieces.select("doc_id", "piece", "length", "row")).select("row", "sequence_id", "offset"), "places")
-    packed = pieces.join(places, "row").drop("row")
-    return packed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
+    # Tokens move once, to their sequence.
+    return pack_documents(docs).repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
 
 
 STAGES = [

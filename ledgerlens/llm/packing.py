@@ -13,20 +13,26 @@ then finds its place from its rank among those of its length.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.bpe import load_bpe
-from ledgerlens.llm.common import small_batches, stored, texts, tokenizer_file
+from ledgerlens.llm.common import small_batches, stored, text_bytes, texts, tokenizer_file
+from ledgerlens.session import releasing_shuffles
 
 #: Rows that are ranked together, about.
 RANKED_ROWS = 1_000_000
 
 
+#: Text of one partition of ``pack_documents``, in bytes, about.
+PARTITION_BYTES = 64 << 20
+
+
 def token_pieces(docs: DataFrame, capacity: int = 2048, end_token: int = 0, tokenizer: str | None = None) -> DataFrame:
     """``(doc_id, piece, start, length, ids)``: every document's tokens and the end
     token, cut into pieces of ``capacity``. Only the first piece may be shorter.
@@ -87,6 +93,29 @@ def best_fit_plan(counts: dict[int, int], capacity: int) -> np.ndarray:
     return np.array(plan, np.int64).reshape(-1, 5)
 
 
+def _placing(by_length: dict[int, int], capacity: int) -> Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """A function from pieces' lengths, and their ranks among those of that length,
+    to their sequences and offsets."""
+    if by_length and not 1 <= min(by_length) <= max(by_length) <= capacity:
+        raise ValueError(f"pieces must have 1 to {capacity} tokens")
+    plan = best_fit_plan(by_length, capacity)
+    longer, total = np.zeros(capacity + 1, np.int64), 0
+    for length in sorted(by_length, reverse=True):
+        longer[length], total = total, total + by_length[length]
+
+    def place(length: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        number = longer[length] + rank
+        start, _, each, sequence, offset = plan[np.searchsorted(plan[:, 0], number, side="right") - 1].T
+        nth, within = np.divmod(number - start, each)
+        return sequence + nth, offset + within * length
+
+    return place
+
+
+def _totals(counts: DataFrame) -> dict[int, int]:
+    return {r.length: r.total for r in counts.groupBy("length").agg(F.sum("count").alias("total")).collect()}
+
+
 def pack(pieces: DataFrame, capacity: int = 2048, ranked_rows: int = RANKED_ROWS) -> DataFrame:
     """``pieces`` with their ``sequence_id`` and ``offset``.
 
@@ -100,23 +129,13 @@ def pack(pieces: DataFrame, capacity: int = 2048, ranked_rows: int = RANKED_ROWS
     counts = grouped.groupBy("length", "rank_group").count()
     before = F.sum("count").over(Window.partitionBy("length").orderBy("rank_group")) - F.col("count")
     counts = stored(counts.withColumn("before", before), "piece-counts")
-    by_length = {r.length: r.total for r in counts.groupBy("length").agg(F.sum("count").alias("total")).collect()}
-    if by_length and not 1 <= min(by_length) <= max(by_length) <= capacity:
-        raise ValueError(f"pieces must have 1 to {capacity} tokens")
-    plan = best_fit_plan(by_length, capacity)
-    longer, total = np.zeros(capacity + 1, np.int64), 0
-    for length in sorted(by_length, reverse=True):
-        longer[length], total = total, total + by_length[length]
+    find = _placing(_totals(counts), capacity)
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                length, rank = batch.column("length").to_numpy(), batch.column("place").to_numpy()
-                number = longer[length] + rank
-                start, _, each, sequence, offset = plan[np.searchsorted(plan[:, 0], number, side="right") - 1].T
-                nth, within = np.divmod(number - start, each)
-                yield pa.record_batch([*(batch.column(c) for c in names), pa.array(sequence + nth), pa.array(offset + within * length)],
-                                      [*names, "sequence_id", "offset"])
+                found = find(batch.column("length").to_numpy(), batch.column("place").to_numpy())
+                yield pa.record_batch([*(batch.column(c) for c in names), *map(pa.array, found)], [*names, "sequence_id", "offset"])
 
     names = pieces.columns
     in_group = F.row_number().over(Window.partitionBy("length", "rank_group").orderBy("doc_id", "piece")) - 1
@@ -124,3 +143,46 @@ def pack(pieces: DataFrame, capacity: int = 2048, ranked_rows: int = RANKED_ROWS
               .select(*names, (F.col("before") + F.col("in_group")).cast("long").alias("place")))
     schema = functools.reduce(lambda s, name: s.add(name, "long"), ("sequence_id", "offset"), pieces.select(*names).schema)
     return ranked.mapInArrow(place, schema)
+
+
+def _ranked(pieces: DataFrame, capacity: int) -> DataFrame:
+    """``pieces`` with their ``part``, a number of their partition, and their ``rank``
+    there among those of the same length."""
+    def rank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(capacity + 1, np.int64)
+        for batch in batches:
+            length = batch.column("length").to_numpy()
+            order = np.argsort(length, kind="stable")
+            counts = np.bincount(length, minlength=capacity + 1)
+            ranks = np.empty(len(length), np.int64)
+            ranks[order] = np.arange(len(length)) - np.repeat(np.cumsum(counts) - counts, counts)
+            ranks += seen[length]
+            seen += counts
+            yield pa.record_batch([*batch.columns, pa.array(ranks)], [*batch.schema.names, "rank"])
+
+    return pieces.mapInArrow(rank, pieces.select("*").schema.add("rank", "long")).withColumn("part", F.spark_partition_id())
+
+
+def pack_documents(docs: DataFrame, capacity: int = 2048, partition_bytes: int = PARTITION_BYTES) -> DataFrame:
+    """``pack(token_pieces(docs))`` for tokens that take much room.
+
+    Documents are sorted before they are encoded, so each piece's rank follows from
+    its place in its partition and the counts of those before. Tokens stay where they
+    are.
+    """
+    parts = max(3 * docs.sparkSession.sparkContext.defaultParallelism, -(-text_bytes(docs) // partition_bytes))
+    ordered = docs.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
+    with releasing_shuffles(docs.sparkSession):
+        pieces = stored(_ranked(token_pieces(ordered, capacity), capacity), "pieces")
+    counts = pieces.groupBy("length", "part").count()
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
+    counts = stored(counts.withColumn("before", before), "piece-counts")
+    find = _placing(_totals(counts), capacity)
+
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(dict(zip(("sequence_id", "offset"), find(length.to_numpy(), rank.to_numpy()))))
+
+    ranked = pieces.join(F.broadcast(counts.select("length", "part", "before")), ["length", "part"])
+    return ranked.withColumn("place", place("length", F.col("before") + F.col("rank"))).select(
+        "doc_id", "piece", "start", "length", "ids", "place.sequence_id", "place.offset")

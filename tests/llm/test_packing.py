@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from ledgerlens.llm.bpe import load_bpe
-from ledgerlens.llm.packing import best_fit_plan, pack, token_pieces
+from ledgerlens.llm.packing import best_fit_plan, pack, pack_documents, token_pieces
 
 
 def sequential_best_fit(lengths, capacity):
@@ -53,3 +53,12 @@ def test_empty_table_and_long_pieces(spark, no_docs):
     assert pack(token_pieces(no_docs)).count() == 0
     with pytest.raises(ValueError):
         pack(spark.createDataFrame([(1, 0, 11)], "doc_id long, piece int, length long"), 10)
+    assert pack_documents(no_docs).count() == 0
+
+
+def test_tokens_are_placed_where_they_are(docs):
+    found = pack_documents(docs, 128, partition_bytes=500)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, pack(token_pieces(docs, 128), 128).collect()))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" in plan and "hashpartitioning" not in plan

@@ -51,3 +51,9 @@ def test_rows_of_a_user_fold_before_they_are_compared(spark):
         assert [r.user_id for r in found.collect()] == ["u1"]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_days_are_not_shuffled_to_their_users(spark):
+    models = ModelSet(golden_sources(spark), GOLDEN_OPTIONS)
+    keys = shuffled_by(activity.user_daily_status(activity.days_by_user(models.snapshot_spans, 5), "month"))
+    assert ["user_id", "month"] in keys and not any("date_day" in k for k in keys)

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from ledgerlens.plans import learning, marts, transitions
+from ledgerlens.plans import activity, learning, marts, transitions
 from ledgerlens.plans.models import ModelSet
 from tests.cases import GOLDEN_OPTIONS, d, dirty_sources, golden_sources, rows
 
@@ -41,3 +41,13 @@ def test_closure_features_need_only_the_days_on_which_something_changes(spark):
     features = learning._account_features(few, day, 2)
     assert rows(features) == rows(learning._account_features(models.snapshot, day, 2))
     assert {r.account_id: r.label for r in features.collect()} == {"a1": 0.0, "a3": 1.0}
+
+
+@pytest.mark.parametrize("sources", [golden_sources, dirty_sources])
+def test_spans_cut_into_months_hold_the_same_days(spark, sources):
+    models = ModelSet(sources(spark), GOLDEN_OPTIONS.with_(as_of=d("03-05")))
+    days = marts.each_day(marts.in_months(models.snapshot_spans))
+    assert rows(days.select(marts.SNAPSHOT_COLUMNS)) == rows(models.snapshot)
+    assert days.where("not month <=> trunc(date_day, 'month')").isEmpty()
+    by_user = activity.user_daily_status(activity.days_by_user(models.snapshot_spans, 5), "month")
+    assert rows(by_user) == rows(activity.user_daily_status(models.snapshot))

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from ledgerlens import jobs
 from ledgerlens.options import REPORTING
 from ledgerlens.plans import activity, intervals, marts, retention, transitions
 from ledgerlens.plans.models import ModelSet
+from ledgerlens.sources import write_table
 from tests.cases import GOLDEN_OPTIONS, d, golden_sources
 
 
@@ -57,3 +59,22 @@ def test_days_are_not_shuffled_to_their_users(spark):
     models = ModelSet(golden_sources(spark), GOLDEN_OPTIONS)
     keys = shuffled_by(activity.user_daily_status(activity.days_by_user(models.snapshot_spans, 5), "month"))
     assert ["user_id", "month"] in keys and not any("date_day" in k for k in keys)
+
+
+def test_a_table_is_written_by_month_without_sorting_its_days(spark, tmp_path):
+    models = ModelSet(golden_sources(spark), GOLDEN_OPTIONS)
+    for table, frame in models.raw.as_dict().items():
+        frame.write.parquet(str(tmp_path / f"{table}.parquet"))
+    written = []
+
+    def plan_of(days, *args, **kwargs):
+        written.append((days._jdf.queryExecution().optimizedPlan().toString(), spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return write_table(days, *args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(jobs, "write_table", plan_of)
+        found = jobs.snapshot_partitioned_by_month(spark, str(tmp_path))
+    [(plan, writers)] = written
+    assert plan.index("Generate explode(sequence(first_day") < plan.index("RebalancePartitions") and int(writers) > 0
+    assert found.where("not month <=> trunc(date_day, 'month')").isEmpty()
+    assert found.count() == jobs.fct_accounts_snapshot_day(spark, str(tmp_path)).count()

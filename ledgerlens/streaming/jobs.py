@@ -13,6 +13,7 @@ from ledgerlens.options import RunOptions
 from ledgerlens.plans import audits, lifecycle, marts
 from ledgerlens.plans.incremental import BUCKET, account_bucket, dynamic_partition_overwrite
 from ledgerlens.plans.staging import stage, stg_account_closed, stg_account_reopened, stg_account_transactions
+from ledgerlens.session import writing_unsorted
 from ledgerlens.sources import RawSources, write_table
 from ledgerlens.streaming.feeds import (
     feeds_stream,
@@ -136,11 +137,13 @@ def snapshot_update(spark: SparkSession, location: str, as_of: dt.date, schema:
         store_batch(batch, batch_id, received_table, schema)
         received = spark.table(received_name(spark, received_table, schema))
         touched = _touched_buckets(batch)
-        snapshot = marts.fct_accounts_snapshot_day(stage(_received_in(received, touched)), options)
-        rows = _bucketed(snapshot, "account_id")
+        spans = _bucketed(marts.snapshot_spans(stage(_received_in(received, touched)), options), "account_id")
+        # Spans move to their bucket; their days are generated where they are written.
+        rows = marts.each_day(spans.hint("rebalance", BUCKET)).select(*marts.SNAPSHOT_COLUMNS, BUCKET)
         # A bucket emptied of rows would not be overwritten; touched buckets
         # always keep rows, because creation rows are never retracted.
-        _upsert(spark, rows, result, schema, BUCKET)
+        with writing_unsorted(spark, STREAM_BUCKETS + 1):
+            _upsert(spark, rows, result, schema, BUCKET)
 
     run_stream(spark, feeds_stream(spark, location, files_per_batch=files_per_batch), prefix, handle, received_table, schema)
     return _result_table(spark, result, schema, marts.SNAPSHOT_COLUMNS)

@@ -9,7 +9,8 @@ from ledgerlens.options import REPORTING
 from ledgerlens.plans import activity, intervals, marts, retention, transitions
 from ledgerlens.plans.models import ModelSet
 from ledgerlens.sources import write_table
-from tests.cases import GOLDEN_OPTIONS, d, golden_sources
+from ledgerlens.streaming import jobs as stream_jobs
+from tests.cases import GOLDEN_OPTIONS, d, golden_sources, rows
 
 
 def shuffled_by(df):
@@ -78,3 +79,19 @@ def test_a_table_is_written_by_month_without_sorting_its_days(spark, tmp_path):
     assert plan.index("Generate explode(sequence(first_day") < plan.index("RebalancePartitions") and int(writers) > 0
     assert found.where("not month <=> trunc(date_day, 'month')").isEmpty()
     assert found.count() == jobs.fct_accounts_snapshot_day(spark, str(tmp_path)).count()
+
+
+def test_streamed_days_are_generated_where_they_are_written(spark, tmp_path, monkeypatch):
+    sources = golden_sources(spark)
+    for table, frame in sources.as_dict().items():
+        frame.write.parquet(str(tmp_path / f"{table}.parquet"))
+    plans, upsert = [], stream_jobs._upsert
+
+    def noted(session, days, *args):
+        plans.append(days._jdf.queryExecution().optimizedPlan().toString())
+        upsert(session, days, *args)
+
+    monkeypatch.setattr(stream_jobs, "_upsert", noted)
+    found = stream_jobs.snapshot_update(spark, str(tmp_path), GOLDEN_OPTIONS.as_of, prefix="streamed_layout")
+    assert plans and all(p.index("Generate explode(sequence(first_day") < p.index("RebalancePartitions") for p in plans)
+    assert rows(found) == rows(ModelSet(sources, GOLDEN_OPTIONS).snapshot)
